@@ -1,5 +1,27 @@
-def near_duplicate_titles(spark, source):
-    raise NotImplementedError
+"""Jobs that find duplicate records across libraries of the full load."""
 
-def duplicate_clusters(spark, source):
-    raise NotImplementedError
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from folio.functions.text import doi_normal_form, title_normal_form
+from folio.operators import dedup
+from folio.operators.views import live_items
+from folio.plans.workspace import workspace
+
+# Jaccard similarity at or above which two title word sets are near copies.
+NEAR_THRESHOLD = 0.8
+# Titles with fewer distinct words take no part in near-copy detection.
+NEAR_MIN_WORDS = 4
+
+
+def near_duplicate_titles(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of live records whose title word sets nearly coincide, across libraries."""
+    live = live_items(workspace(spark, source).rebuild.state.items)
+    return dedup.near_duplicates(live, NEAR_THRESHOLD, NEAR_MIN_WORDS)
+
+
+def duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Clusters of live records linked by a shared normal DOI or title."""
+    live = live_items(workspace(spark, source).rebuild.state.items)
+    return dedup.duplicate_clusters(live, doi_normal_form, title_normal_form)

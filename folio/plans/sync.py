@@ -210,6 +210,8 @@ def sync(
     pulls = C.complete_pulls(landed.pull_marks).join(libraries.select(LIB), LIB, "left_semi")
     cursors = None if rebuild else prior.libraries.select(LIB, F.col("version").alias("cursor"))
     applied = cut(C.pulls_above_cursor(pulls, cursors))
+    if not rebuild and applied.isEmpty():
+        return _unchanged(spark, prior, applied)
     changed_libs = applied.select(LIB).distinct()
 
     # Torn pulls among those this step would read, including pulls whose
@@ -350,3 +352,19 @@ def sync(
         applied=applied,
     )
 
+
+def _unchanged(spark: SparkSession, prior: State, applied: DataFrame) -> StepResult:
+    """A step with nothing to apply: state stays as it is and nothing is logged."""
+    narrow = prior.items.select(
+        LIB, "key", "parent_item", "item_type", F.col("deleted").alias("own_deleted"), "deleted"
+    )
+    none = spark.createDataFrame([], f"{LIB} string, key string, parent_item string")
+    return StepResult(
+        state=prior,
+        candidate=narrow,
+        orphans=none,
+        violations=spark.createDataFrame([], f"{LIB} string, key string, rule string"),
+        rejected=spark.createDataFrame([], f"{LIB} string, reason string, count bigint"),
+        skipped=spark.createDataFrame([], f"{LIB} string, skipped bigint"),
+        applied=applied,
+    )

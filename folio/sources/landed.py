@@ -178,6 +178,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A path pattern naming exactly one table, usable as a file-stream source.
+
+    A file stream needs a folder or a pattern; a brace pattern matches the
+    table whether it is one Parquet file or a folder of files.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
