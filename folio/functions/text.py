@@ -1,7 +1,8 @@
 """Scalar column expressions shared by the normaliser, the views and the reports.
 
-Every function here builds a Spark ``Column`` from built-in expressions only, so
-it stays inside whole-stage code generation and never calls back into Python.
+Every function here builds a Spark ``Column`` from built-in expressions, so it
+stays inside whole-stage code generation, except ``nfkc``: Spark SQL has no
+Unicode normalisation, so that one step runs as an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -154,7 +156,7 @@ def parse_delimiter(setting: str | None) -> str:
     return "".join(out)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """Unicode NFKC form, in Arrow batches; Spark SQL has no built-in for it."""
     return texts.map(lambda t: unicodedata.normalize("NFKC", t) if isinstance(t, str) else t)
