@@ -106,16 +106,20 @@ def limit_per_library(keys: DataFrame, n: int) -> DataFrame:
     """At most ``n`` keys per library, the smallest in code-point order; 0 keeps all.
 
     ``keys`` holds distinct ``(lib, key)``; adds ``skipped``, the number of the
-    library's keys not kept.
+    library's keys not kept. The rank filter sits right on its window, so Spark
+    keeps only each map partition's ``n`` smallest keys per library before the
+    shuffle (a window group limit); a large library never lands whole in one
+    task. Library sizes come from a partially aggregated count.
     """
-    w = Window.partitionBy(LIB).orderBy("key")
-    counted = keys.withColumn("rn", F.row_number().over(w)).withColumn("total", F.count(F.lit(1)).over(Window.partitionBy(LIB)))
+    sizes = keys.groupBy(LIB).agg(F.count(F.lit(1)).alias("total"))
     if n > 0:
-        counted = counted.where(F.col("rn") <= n)
+        w = Window.partitionBy(LIB).orderBy("key")
+        kept = keys.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n).drop("rn")
         skipped = F.greatest(F.col("total") - F.lit(n), F.lit(0))
     else:
+        kept = keys
         skipped = F.lit(0)
-    return counted.select(LIB, "key", skipped.cast("bigint").alias("skipped"))
+    return kept.join(sizes, LIB).select(LIB, "key", skipped.cast("bigint").alias("skipped"))
 
 
 def collection_snapshot(collection_records: DataFrame, pulls: DataFrame) -> DataFrame:
