@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.functions.aliases import ALIAS_FIELDS, CANONICAL_FIELDS
@@ -174,8 +175,14 @@ class Landed:
         )
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+# Formats landed tables may be written in; the file or folder is ``<table>.<format>``.
+FORMATS = ("parquet", "json")
+# Time format that keeps microseconds when landed tables are written as JSON.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def table_glob(root: str, name: str) -> str:
@@ -187,31 +194,57 @@ def table_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{{{name}.parquet}}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """One landed table read with its explicit schema, never an inferred one.
+
+    ``fmt`` is ``parquet`` or ``json`` (JSON lines: one response record per
+    line, as a landing job writes them). JSON property names are matched
+    case-sensitively, so ``DOI`` is not ``doi``. Times must be landed as
+    ISO-8601 text with all six fraction digits (Spark's JSON writer keeps
+    three unless told ``timestampNTZFormat``, see ``JSON_TIME_FORMAT``).
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown landed format {fmt!r}: use one of {FORMATS}")
+    reader = spark.read.schema(schema)
+    path = table_path(root, name, fmt)
+    return reader.parquet(path) if fmt == "parquet" else reader.json(path)
+
+
+def read_field_list(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, root, "field_list", FIELD_LIST_SCHEMA, fmt)
 
 
-def read_field_list(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "field_list", FIELD_LIST_SCHEMA)
+def records_to_rows(df: DataFrame, column: str, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
+    """Rows out of a column of JSON text holding an array of records.
+
+    For responses landed as raw text: each element becomes one row with the
+    fields of ``schema``; a missing property is null and an unknown one is
+    ignored. ``keep`` columns of the source row are carried along.
+    """
+    parsed = F.from_json(F.col(column), T.ArrayType(schema))
+    return df.select(*(keep or []), F.inline(parsed))
 
 
-def read_landed(spark: SparkSession, root: str, catalogue_fields: list[str] | None = None) -> Landed:
+def read_landed(
+    spark: SparkSession, root: str, catalogue_fields: list[str] | None = None, fmt: str = "parquet"
+) -> Landed:
     """Read every landed table under ``root`` with its explicit schema.
 
     ``catalogue_fields`` widens the item body schema with extra catalogue
     fields; when omitted it is read from ``field_list`` (a table of one row
-    per catalogue field, so bounded by the catalogue's size).
+    per catalogue field, so bounded by the catalogue's size). ``fmt`` is the
+    format the tables were landed in.
     """
-    field_list = read_field_list(spark, root)
+    field_list = read_field_list(spark, root, fmt)
     if catalogue_fields is None:
         catalogue_fields = [r["field"] for r in field_list.orderBy("pos").select("field").collect()]
     return Landed(
-        api_account=read_table(spark, root, "api_account", ACCOUNT_SCHEMA),
-        group_list=read_table(spark, root, "group_list", GROUP_SCHEMA),
+        api_account=read_table(spark, root, "api_account", ACCOUNT_SCHEMA, fmt),
+        group_list=read_table(spark, root, "group_list", GROUP_SCHEMA, fmt),
         field_list=field_list,
-        pull_marks=read_table(spark, root, "pull_marks", PULL_MARKS_SCHEMA),
-        version_maps=read_table(spark, root, "version_maps", VERSION_MAPS_SCHEMA),
-        deletion_logs=read_table(spark, root, "deletion_logs", DELETION_LOGS_SCHEMA),
-        collection_records=read_table(spark, root, "collection_records", COLLECTION_RECORDS_SCHEMA),
-        item_records=read_table(spark, root, "item_records", item_records_schema(catalogue_fields)),
+        pull_marks=read_table(spark, root, "pull_marks", PULL_MARKS_SCHEMA, fmt),
+        version_maps=read_table(spark, root, "version_maps", VERSION_MAPS_SCHEMA, fmt),
+        deletion_logs=read_table(spark, root, "deletion_logs", DELETION_LOGS_SCHEMA, fmt),
+        collection_records=read_table(spark, root, "collection_records", COLLECTION_RECORDS_SCHEMA, fmt),
+        item_records=read_table(spark, root, "item_records", item_records_schema(catalogue_fields), fmt),
     )
