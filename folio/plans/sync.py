@@ -23,7 +23,7 @@ Order of a step:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -284,6 +284,10 @@ def sync(
     rejected = cut(rejected)
     rejected_libs = rejected.select(LIB).distinct()
     accepted_libs = changed_libs.join(rejected_libs, LIB, "left_anti")
+    if not rebuild and accepted_libs.isEmpty():
+        # Every changed library is rejected: nothing is committed, the
+        # cascade included, and the findings are reported.
+        return replace(_unchanged(spark, prior, applied), orphans=found_orphans, violations=violations, rejected=rejected)
 
     # 6. Trash cascade over every stored row of libraries that are not rejected.
     cascaded = cascade(candidate, hops)

@@ -12,6 +12,12 @@ streaming state store:
   and changes nothing;
 * restarting from the checkpoint continues with the first batch not yet
   committed by the stream.
+
+The marks of every batch are kept beside the state, and each batch applies
+every seen pull above its library's cursor. A library rejected by validation
+therefore has its pulls retried together with its later ones, as a less
+frequent batch run would; a mark that lands after a newer pull of its
+library was applied is below the cursor and is skipped.
 """
 
 from __future__ import annotations
@@ -63,7 +69,9 @@ def run_sync_stream(
         if last >= batch_id:
             return
         synced = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        result = sync(spark, landed.with_marks(batch), catalog, prior, synced, libraries=libraries)
+        batch.write.mode("overwrite").parquet(f"{state_root}/marks/batch-{batch_id:09d}")
+        marks_so_far = spark.read.schema(PULL_MARKS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{state_root}/marks")
+        result = sync(spark, landed.with_marks(marks_so_far), catalog, prior, synced, libraries=libraries)
         state = store.commit_step(spark, state_root, result.state, batch_id)
         if on_batch is not None:
             on_batch(state, batch_id, synced)
