@@ -56,10 +56,14 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and drop its lineage.
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
     Used where a plan would otherwise repeat a subtree many times (iterations,
-    values used by several branches).
+    values used by several branches). The table is computed once, in one job,
+    lives on the shared file system (it survives the loss of an executor), and
+    reading it back keeps column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
