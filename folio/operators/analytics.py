@@ -145,3 +145,16 @@ def text_search(live_with_notes: DataFrame, term: str) -> DataFrame:
     ]
     fields = F.filter(F.array(*hits), lambda x: x.isNotNull())
     return live_with_notes.select(LIB, "key", fields.alias("fields")).where(F.size("fields") > 0)
+
+
+def tag_variants(live: DataFrame) -> DataFrame:
+    """Manual tags spelled differently that fold to the same form, per library.
+
+    The folded form is the title normal form (NFKC, lower-cased, white space
+    collapsed and trimmed). ``(lib, folded, tag, items)``: one row per exact
+    spelling whose folded form has at least two spellings in the library,
+    with its count of distinct live items.
+    """
+    counts = tag_counts(live).withColumn("folded", title_normal_form("tag")).where(F.col("folded").isNotNull())
+    shared = counts.groupBy(LIB, "folded").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") >= 2)
+    return counts.join(shared.select(LIB, "folded"), [LIB, "folded"]).select(LIB, "folded", "tag", "items")

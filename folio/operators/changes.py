@@ -146,3 +146,71 @@ def newest_pull(pulls: DataFrame) -> DataFrame:
     """Each library's newest pull (highest version, then highest pull id)."""
     best = pulls.groupBy(LIB).agg(F.max(F.struct("version", "pull_id")).alias("b"))
     return best.select(LIB, F.col("b.version").alias("version"), F.col("b.pull_id").alias("pull_id"))
+
+
+def missing_bodies(pulls: DataFrame, version_maps: DataFrame, item_records: DataFrame) -> DataFrame:
+    """``(lib, pull_id, key, version)``: keys a pull lists whose body it never sent.
+
+    The versions map of a pull names every item changed since the library's
+    previous pull; a listed key with no item row in the same pull was lost on
+    the way and keeps its old stored row until it is sent again.
+    """
+    listed = (
+        version_maps.dropDuplicates(["pull_id"])
+        .select("pull_id", F.explode("versions").alias("key", "version"))
+        .join(pulls.select(LIB, "pull_id"), "pull_id")
+    )
+    arrived = item_records.where(F.col("data.key").isNotNull()).select("pull_id", F.col("data.key").alias("key"))
+    return listed.join(arrived, ["pull_id", "key"], "left_anti").select(LIB, "pull_id", "key", "version")
+
+
+def successive_pulls(pulls: DataFrame) -> DataFrame:
+    """``(lib, pull_id, previous_pull)``: each numbered pull and the library's pull before it.
+
+    Pulls are ordered by version, then pull id; the window holds one narrow
+    row per pull of a library (its sync count), never item rows.
+    """
+    w = Window.partitionBy(LIB).orderBy("version", "pull_id")
+    return pulls.where(F.col("version").isNotNull()).select(LIB, "pull_id", F.lag("pull_id").over(w).alias("previous_pull"))
+
+
+def collection_changes(pulls: DataFrame, collection_records: DataFrame) -> DataFrame:
+    """Collections added, removed, renamed or moved between successive snapshots.
+
+    Every pull carries its library's full collection list. Each pull after a
+    library's first is compared with the one before it on collection key:
+    ``change`` is ``added``, ``removed``, ``renamed`` (name differs, nulls
+    compared as values) or ``moved`` (parent differs, a falsy parent counting
+    as none); a collection both renamed and moved gives a row for each.
+    """
+    snapshot = (
+        collection_records.where(F.col("data.key").isNotNull())
+        .select(
+            "pull_id",
+            F.col("data.key").alias("key"),
+            F.col("data.name").alias("name"),
+            falsy_to_null("data.parentCollection").alias("parent"),
+        )
+        .dropDuplicates(["pull_id", "key"])
+    )
+    pairs = successive_pulls(pulls).where(F.col("previous_pull").isNotNull())
+    new = pairs.join(snapshot, "pull_id").select(
+        LIB, "pull_id", "previous_pull", "key", F.col("name").alias("new_name"), F.col("parent").alias("new_parent"), F.lit(True).alias("in_new")
+    )
+    old = pairs.join(snapshot.withColumnRenamed("pull_id", "previous_pull"), "previous_pull").select(
+        LIB, "pull_id", "previous_pull", "key", F.col("name").alias("old_name"), F.col("parent").alias("old_parent"), F.lit(True).alias("in_old")
+    )
+    both = new.join(old, [LIB, "pull_id", "previous_pull", "key"], "full")
+    in_new, in_old = F.coalesce("in_new", F.lit(False)), F.coalesce("in_old", F.lit(False))
+    changes = F.filter(
+        F.array(
+            F.when(in_new & ~in_old, F.lit("added")),
+            F.when(in_old & ~in_new, F.lit("removed")),
+            F.when(in_new & in_old & ~F.col("new_name").eqNullSafe(F.col("old_name")), F.lit("renamed")),
+            F.when(in_new & in_old & ~F.col("new_parent").eqNullSafe(F.col("old_parent")), F.lit("moved")),
+        ),
+        lambda c: c.isNotNull(),
+    )
+    return both.select(
+        LIB, "pull_id", "previous_pull", "key", F.explode(changes).alias("change"), "old_name", "new_name", "old_parent", "new_parent"
+    )

@@ -173,6 +173,18 @@ def _tombstone_counts(landed):
     )
 
 
+def missing_bodies(spark: SparkSession, source: str) -> DataFrame:
+    """Keys each complete pull lists in its version map but sent no body for."""
+    landed = read_landed(spark, source, catalogue_fields=[])
+    return C.missing_bodies(_marked(landed), landed.version_maps, landed.item_records)
+
+
+def collection_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Collections added, removed, renamed or moved between a library's successive complete pulls."""
+    landed = read_landed(spark, source, catalogue_fields=[])
+    return C.collection_changes(_marked(landed), landed.collection_records)
+
+
 def daily_activity(spark: SparkSession, source: str) -> DataFrame:
     """Per library and day: completed pulls, changed keys and tombstones landed."""
     landed = read_landed(spark, source, catalogue_fields=[])
@@ -587,6 +599,11 @@ def automatic_tag_counts(spark: SparkSession, source: str) -> DataFrame:
     return A.tag_counts(_live(_ws(spark, source)), "automatic_tags", "automatic_tag")
 
 
+def tag_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Manual tags of live items spelled differently but equal after folding."""
+    return A.tag_variants(_live(_ws(spark, source)))
+
+
 def item_type_counts(spark: SparkSession, source: str) -> DataFrame:
     """Live items per library and item type."""
     return A.item_type_counts(_live(_ws(spark, source)))
