@@ -60,3 +60,92 @@ def test_tag_variants_on_odd_rows(spark):
         ("/u/1", "read", "ＲＥＡＤ", 1),
     ]
     assert A.tag_variants(live).where(F.col(LIB) == "/u/2").count() == 0
+
+
+def stored_rows(spark):
+    state = workspace(spark, os.path.join(data_dir(), "sf0.01")).rebuild.state
+    items = [r.asDict() for r in state.items.select(LIB, "key", "parent_item", "deleted", "item_type", "creators", "collections", "tags", "title").collect()]
+    collections = {(r[LIB], r.key) for r in state.collections.collect()}
+    live = [r for r in items if not r["deleted"] and r["item_type"] is not None and r["item_type"] not in ("note", "attachment")]
+    return items, collections, live
+
+
+def counts_of(live, column):
+    out = defaultdict(set)
+    for r in live:
+        for v in set(r[column] or []):
+            if v is not None:
+                out[(r[LIB], v)].add(r["key"])
+    return {k: len(v) for k, v in out.items()}
+
+
+def pair_counts(live, column):
+    out = defaultdict(set)
+    for r in live:
+        values = sorted({v for v in (r[column] or []) if v is not None})
+        for i, a in enumerate(values):
+            for b in values[i + 1:]:
+                out[(r[LIB], a, b)].add(r["key"])
+    return {k: len(v) for k, v in out.items()}
+
+
+def as_dict(df, n_key):
+    return {tuple(r)[:n_key]: tuple(r)[n_key] for r in df.collect()}
+
+
+def test_counts_and_pairs_equal_brute_force(spark):
+    from folio.plans import jobs
+
+    source = os.path.join(data_dir(), "sf0.01")
+    _, _, live = stored_rows(spark)
+    assert as_dict(jobs.tag_counts(spark, source), 2) == counts_of(live, "tags")
+    assert as_dict(jobs.creator_item_counts(spark, source), 2) == counts_of(live, "creators")
+    assert as_dict(jobs.coauthor_pairs(spark, source), 3) == pair_counts(live, "creators")
+    assert as_dict(jobs.tag_cooccurrence(spark, source), 3) == pair_counts(live, "tags")
+
+
+def test_top_tags_equal_brute_force(spark):
+    from folio.plans import jobs
+
+    source = os.path.join(data_dir(), "sf0.01")
+    _, _, live = stored_rows(spark)
+    per_lib = defaultdict(list)
+    for (lib, tag), n in counts_of(live, "tags").items():
+        per_lib[lib].append((-n, tag))
+    expected = {
+        (lib, rank, tag, -neg)
+        for lib, entries in per_lib.items()
+        for rank, (neg, tag) in enumerate(sorted(entries)[:10], start=1)
+    }
+    assert {tuple(r) for r in jobs.top_tags_per_library(spark, source).collect()} == expected
+
+
+def test_membership_reports_equal_brute_force(spark):
+    from folio.plans import jobs
+
+    source = os.path.join(data_dir(), "sf0.01")
+    items, collections, live = stored_rows(spark)
+    unfiled = {
+        (r[LIB], r["key"], r["title"]) for r in live if not any((r[LIB], c) in collections for c in (r["collections"] or []))
+    }
+    assert {tuple(r) for r in jobs.unfiled_items(spark, source).collect()} == unfiled
+    dangling = defaultdict(set)
+    for r in live:
+        for c in set(r["collections"] or []):
+            if (r[LIB], c) not in collections:
+                dangling[(r[LIB], c)].add(r["key"])
+    assert as_dict(jobs.dangling_memberships(spark, source), 2) == {k: len(v) for k, v in dangling.items()}
+
+
+def test_note_counts_equal_brute_force(spark):
+    from folio.plans import jobs
+
+    source = os.path.join(data_dir(), "sf0.01")
+    items, _, live = stored_rows(spark)
+    expected = {(r[LIB], r["key"]): [0, 0] for r in live}
+    for r in items:
+        target = (r[LIB], r["parent_item"])
+        if not r["deleted"] and r["item_type"] in ("note", "attachment") and target in expected:
+            expected[target][0 if r["item_type"] == "note" else 1] += 1
+    got = {(r[LIB], r.key): [r.notes, r.attachments] for r in jobs.note_counts(spark, source).collect()}
+    assert got == expected
