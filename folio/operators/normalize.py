@@ -53,10 +53,14 @@ def regular() -> Column:
     return ~is_child_type(d("itemType"))
 
 
-def distinct_bodies(item_records: DataFrame) -> DataFrame:
-    """One body per (pull_id, key): exact repeats count once, null keys dropped."""
-    keyed = item_records.where(d("key").isNotNull()).withColumn("_body_key", d("key"))
-    return keyed.dropDuplicates(["pull_id", "_body_key"]).drop("_body_key")
+def keyed_bodies(item_records: DataFrame) -> DataFrame:
+    """Landed item rows that carry a key.
+
+    Repeated rows are kept here; reports over single bodies drop identical
+    output rows once projected (one shuffle of the narrow result), and the
+    sync picks one body per pull and key, taking the library from the pull.
+    """
+    return item_records.where(d("key").isNotNull())
 
 
 def core_columns() -> dict[str, Column]:

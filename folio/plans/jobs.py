@@ -255,56 +255,56 @@ def pull_sizes(spark: SparkSession, source: str) -> DataFrame:
 
 def _bodies(spark, source):
     ws = _ws(spark, source)
-    return ws, N.distinct_bodies(ws.landed.item_records)
+    return ws, N.keyed_bodies(ws.landed.item_records)
 
 
 def normalize_items(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct landed body as a row of the stored item schema."""
     ws, bodies = _bodies(spark, source)
-    return N.normalize_items(bodies, ws.catalog)
+    return N.normalize_items(bodies, ws.catalog).distinct()
 
 
 def core_columns(spark: SparkSession, source: str) -> DataFrame:
     """Key, library, type, trash flag and collection list of each body."""
-    return N.core_columns_of(_bodies(spark, source)[1])
+    return N.core_columns_of(_bodies(spark, source)[1]).distinct()
 
 
 def split_tags(spark: SparkSession, source: str) -> DataFrame:
     """Manual and automatic tag lists of each body, sorted."""
-    return N.split_tags_of(_bodies(spark, source)[1])
+    return N.split_tags_of(_bodies(spark, source)[1]).distinct()
 
 
 def format_creators(spark: SparkSession, source: str) -> DataFrame:
     """Formatted creator names of each body (null on notes and attachments)."""
-    return N.format_creators_of(_bodies(spark, source)[1])
+    return N.format_creators_of(_bodies(spark, source)[1]).distinct()
 
 
 def project_fields(spark: SparkSession, source: str) -> DataFrame:
     """One column per canonical catalogue field, empty values as null."""
     ws, bodies = _bodies(spark, source)
-    return N.project_fields_of(bodies, ws.catalog)
+    return N.project_fields_of(bodies, ws.catalog).distinct()
 
 
 def resolve_aliases(spark: SparkSession, source: str) -> DataFrame:
     """Canonical fields of regular items with type-specific aliases folded in."""
     out = N.resolve_aliases_of(_bodies(spark, source)[1])
     order = ["title", "publication_title", "type", "publisher", "medium", "number", "volume", "pages", "date"]
-    return out.select("pull_id", "key", *order)
+    return out.select("pull_id", "key", *order).distinct()
 
 
 def project_children(spark: SparkSession, source: str) -> DataFrame:
     """Notes and attachments with parent link and reused catalogue columns."""
-    return N.project_children_of(_bodies(spark, source)[1])
+    return N.project_children_of(_bodies(spark, source)[1]).distinct()
 
 
 def extract_identifiers(spark: SparkSession, source: str) -> DataFrame:
     """PubMed and PubMed Central ids from the labelled lines of ``extra``."""
-    return N.extract_identifiers_of(_bodies(spark, source)[1])
+    return N.extract_identifiers_of(_bodies(spark, source)[1]).distinct()
 
 
 def resolve_url(spark: SparkSession, source: str) -> DataFrame:
     """The url of each body, filled from PMCID, DOI or PMID when empty."""
-    return N.resolve_url_of(_bodies(spark, source)[1])
+    return N.resolve_url_of(_bodies(spark, source)[1]).distinct()
 
 
 # Sync and state
@@ -417,9 +417,10 @@ def upsert_items(spark: SparkSession, source: str) -> DataFrame:
     prior = ws.first_step.state
     cursors = prior.libraries.select(LIB, F.col("version").alias("cursor"))
     applied = C.pulls_above_cursor(C.complete_pulls(ws.landed.pull_marks), cursors)
-    changed = C.changed_keys(applied, ws.landed.version_maps).select("pull_id", "key", "pull_version")
-    bodies = N.distinct_bodies(ws.landed.item_records).withColumn("key", F.col("data.key"))
-    with_version = bodies.join(changed, ["pull_id", "key"])
+    # The library comes from the pull, and one body per pull and key is kept.
+    changed = C.changed_keys(applied, ws.landed.version_maps).select(LIB, "pull_id", "key", "pull_version")
+    bodies = N.keyed_bodies(ws.landed.item_records).withColumn("key", F.col("data.key")).drop(LIB)
+    with_version = bodies.join(changed, ["pull_id", "key"]).dropDuplicates(["pull_id", "key"])
     newest = with_version.groupBy(LIB, "key").agg(F.max(F.struct("pull_version", "pull_id")).alias("w")).select(
         LIB, "key", F.col("w.pull_id").alias("pull_id")
     )

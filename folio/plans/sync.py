@@ -306,8 +306,10 @@ def sync(
             .withColumn("deleted", F.col("deleted") | F.coalesce("promoted", F.lit(False)))
             .drop("promoted")
         )
-    new_flags = final_narrow.where(F.col("pull_id").isNotNull()).select("pull_id", "key", F.col("deleted").alias("final_deleted"))
-    bodies = landed.item_records.where(F.col("data.key").isNotNull()).withColumn("key", F.col("data.key"))
+    # The library is the pull's (from its completion mark), not the page
+    # envelope's: a stray page naming another library cannot move an item.
+    new_flags = final_narrow.where(F.col("pull_id").isNotNull()).select(LIB, "pull_id", "key", F.col("deleted").alias("final_deleted"))
+    bodies = landed.item_records.where(F.col("data.key").isNotNull()).withColumn("key", F.col("data.key")).drop(LIB)
     winning_bodies = bodies.join(new_flags, ["pull_id", "key"]).dropDuplicates(["pull_id", "key"])
     columns = stored_schema_columns(catalog) + PROVENANCE
     new_items = (
