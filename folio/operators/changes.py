@@ -29,10 +29,13 @@ def complete_pulls(pull_marks: DataFrame) -> DataFrame:
 
 
 def cursors_from_marks(pull_marks: DataFrame, before) -> DataFrame:
-    """``(lib, cursor)``: the highest version among pulls marked before a time."""
+    """``(lib, cursor)``: the highest version among pulls marked before a time.
+
+    Repeated marks are copies, so the time filter goes first, where the
+    Parquet scan can apply it.
+    """
     return (
-        complete_pulls(pull_marks)
-        .where(F.col("landed_at") < F.lit(before))
+        complete_pulls(pull_marks.where(F.col("landed_at") < F.lit(before)))
         .groupBy(LIB)
         .agg(F.max("version").alias("cursor"))
     )
