@@ -114,3 +114,12 @@ def test_suggest_tags_follow_words(spark):
     assert got[("/u/1", "G", 1)] == "biology"
     assert not any(k[0] == "/u/2" for k in got)
     assert not any(k[1] in {f"P{i}" for i in range(12)} for k in got)
+
+
+def test_every_untagged_item_gets_suggestions(spark, live):
+    untagged = live.where(F.size("tags") == 0).select(LIB, "key")
+    tagged_libs = live.where(F.size("tags") > 0).select(LIB).distinct()
+    expected = untagged.join(tagged_libs, LIB, "left_semi")
+    got = learn.suggest_tags(live)
+    assert got.select(LIB, "key").distinct().count() == expected.count()
+    assert got.groupBy(LIB, "key").count().where("count > 3").count() == 0
