@@ -147,14 +147,43 @@ def text_search(live_with_notes: DataFrame, term: str) -> DataFrame:
     return live_with_notes.select(LIB, "key", fields.alias("fields")).where(F.size("fields") > 0)
 
 
-def tag_variants(live: DataFrame) -> DataFrame:
-    """Manual tags spelled differently that fold to the same form, per library.
+def spelling_variants(live: DataFrame, column: str = "tags", name: str = "tag") -> DataFrame:
+    """Strings of an array column spelled differently that fold to the same form.
 
     The folded form is the title normal form (NFKC, lower-cased, white space
-    collapsed and trimmed). ``(lib, folded, tag, items)``: one row per exact
+    collapsed and trimmed). ``(lib, folded, <name>, items)``: one row per exact
     spelling whose folded form has at least two spellings in the library,
     with its count of distinct live items.
     """
-    counts = tag_counts(live).withColumn("folded", title_normal_form("tag")).where(F.col("folded").isNotNull())
+    counts = tag_counts(live, column, name).withColumn("folded", title_normal_form(name)).where(F.col("folded").isNotNull())
     shared = counts.groupBy(LIB, "folded").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") >= 2)
-    return counts.join(shared.select(LIB, "folded"), [LIB, "folded"]).select(LIB, "folded", "tag", "items")
+    return counts.join(shared.select(LIB, "folded"), [LIB, "folded"]).select(LIB, "folded", name, "items")
+
+
+def tag_variants(live: DataFrame) -> DataFrame:
+    """Manual tags spelled differently but equal after folding, per library."""
+    return spelling_variants(live, "tags", "tag")
+
+
+def creator_name_variants(live: DataFrame) -> DataFrame:
+    """Formatted creator names written differently but equal after folding, per library."""
+    return spelling_variants(live, "creators", "creator")
+
+
+def trash_restores(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows trashed in one stored state and not trashed in a later one.
+
+    ``(lib, key, item_type, children_still_trashed)``: the cascade never
+    clears a flag, so children of a restored row stay trashed until they are
+    sent again; the count says how many of its direct children still are.
+    """
+    was = before.where(F.col("deleted")).select(LIB, "key")
+    restored = after.where(~F.col("deleted")).select(LIB, "key", "item_type").join(was, [LIB, "key"], "left_semi")
+    stuck = (
+        after.where(F.col("deleted") & F.col("parent_item").isNotNull())
+        .groupBy(LIB, F.col("parent_item").alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return restored.join(stuck, [LIB, "key"], "left").select(
+        LIB, "key", "item_type", F.coalesce("n", F.lit(0)).cast("bigint").alias("children_still_trashed")
+    )

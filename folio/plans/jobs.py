@@ -605,6 +605,17 @@ def tag_variants(spark: SparkSession, source: str) -> DataFrame:
     return A.tag_variants(_live(_ws(spark, source)))
 
 
+def creator_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Creator names of live items written differently but equal after folding."""
+    return A.creator_name_variants(_live(_ws(spark, source)))
+
+
+def trash_restores(spark: SparkSession, source: str) -> DataFrame:
+    """Rows trashed after the first incremental step and restored by the second."""
+    ws = _ws(spark, source)
+    return A.trash_restores(ws.first_step.state.items, ws.second_step.state.items)
+
+
 def item_type_counts(spark: SparkSession, source: str) -> DataFrame:
     """Live items per library and item type."""
     return A.item_type_counts(_live(_ws(spark, source)))

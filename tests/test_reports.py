@@ -270,3 +270,23 @@ def test_duplicate_dois_and_titles_on_odd_rows(spark):
     live = spark.createDataFrame(rows, f"{LIB} string, key string, doi string, title string")
     assert [tuple(r) for r in A.duplicate_dois(live).collect()] == [("10.1/x", 3, 2)]
     assert [tuple(r) for r in A.duplicate_titles(live).collect()] == [("same title", 3, 2)]
+
+
+def test_creator_name_variants_equal_brute_force(spark):
+    live = live_items(workspace(spark, os.path.join(data_dir(), "sf0.01")).rebuild.state.items)
+    items_per = defaultdict(set)
+    for r in live.select(LIB, "key", "creators").collect():
+        for c in r.creators or []:
+            if c is not None:
+                items_per[(r[LIB], c)].add(r.key)
+    spellings = defaultdict(set)
+    for (lib, name) in items_per:
+        if fold(name) is not None:
+            spellings[(lib, fold(name))].add(name)
+    expected = {
+        (lib, folded, name, len(items_per[(lib, name)]))
+        for (lib, folded), names in spellings.items()
+        if len(names) >= 2
+        for name in names
+    }
+    assert {tuple(r) for r in A.creator_name_variants(live).collect()} == expected

@@ -148,3 +148,13 @@ def test_limit_caps_changed_items_per_library(spark):
     result = sync(spark, landed, catalog, None, dt.datetime(2025, 1, 1), limit=2)
     assert rows(result.skipped.where(F.col(LIB) == "/users/1"), LIB, "skipped") == [("/users/1", 2)]
     assert rows(result.state.items.where(F.col(LIB) == "/users/1"), "key") == [("A",), ("B",)]
+
+
+def test_trash_restores_count_children_left_in_trash(spark, full_load):
+    from folio.operators.analytics import trash_restores
+
+    landed, catalog, first = full_load
+    later = PULLS + [("/users/1", 8, "15", MAR, {"A": 15}, [], [body("A", title="a4", deleted="0")], [])]
+    second = sync(spark, landed_from(spark, later), catalog, first.state, dt.datetime(2025, 2, 1))
+    got = [tuple(r) for r in trash_restores(first.state.items, second.state.items).collect()]
+    assert got == [("/users/1", "A", "journalArticle", 1)]
