@@ -69,3 +69,23 @@ def test_stream_with_restart_equals_full_load(spark, split_marks):
     replayed = run()
     assert stored(replayed, ws.catalog) == expected
     assert replayed.history.count() == history_rows
+
+
+def test_pull_rate_windows_drop_late_marks(spark):
+    import datetime as dt
+
+    from folio.streaming.sync_stream import pull_rate_windows
+
+    def mark(lib, pull, hh, mm):
+        return {LIB: lib, "pull_id": pull, "library_version": str(pull), "landed_at": dt.datetime(2024, 5, 1, hh, mm)}
+
+    folder = tempfile.mkdtemp(prefix="folio-rate-marks-")
+    write_marks(folder, "a", [mark("/g/1", 1, 10, 0), mark("/g/1", 2, 10, 30), mark("/g/2", 3, 10, 10), mark("/g/1", 4, 13, 0)])
+    # After the first file the watermark is 11:00: the 09:30 mark is too late, 12:15 is not.
+    write_marks(folder, "b", [mark("/g/1", 5, 9, 30), mark("/g/1", 6, 12, 15), mark("/g/1", 2, 10, 30)])
+    write_marks(folder, "c", [mark("/g/2", 7, 16, 30)])
+    root = tempfile.mkdtemp(prefix="folio-rate-")
+    out = pull_rate_windows(spark, folder, f"{root}/out", f"{root}/checkpoint", max_files_per_trigger=1)
+    got = sorted((r[LIB], r.window_start.hour, r.window_end.hour, r.pulls) for r in out.collect())
+    # Windows are written once the watermark (16:30 - 2 h) has passed their end.
+    assert got == [("/g/1", 10, 11, 2), ("/g/1", 12, 13, 1), ("/g/1", 13, 14, 1), ("/g/2", 10, 11, 1)]
