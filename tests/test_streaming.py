@@ -89,3 +89,25 @@ def test_pull_rate_windows_drop_late_marks(spark):
     got = sorted((r[LIB], r.window_start.hour, r.window_end.hour, r.pulls) for r in out.collect())
     # Windows are written once the watermark (16:30 - 2 h) has passed their end.
     assert got == [("/g/1", 10, 11, 2), ("/g/1", 12, 13, 1), ("/g/1", 13, 14, 1), ("/g/2", 10, 11, 1)]
+
+
+def test_live_counts_and_history_streams_match_the_full_load(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from folio.operators.views import history_view, live_items
+    from folio.streaming import jobs as stream_jobs
+
+    ws = workspace(spark, small_dir)
+    state = ws.rebuild.state
+    counts = live_items(state.items).groupBy(LIB).agg(F.count(F.lit(1)).alias("n"))
+    expected = {
+        r[LIB]: r.n or 0 for r in state.libraries.select(LIB).join(counts, LIB, "left").collect()
+    }
+    got = {r[LIB]: r.live_items for r in stream_jobs.live_counts_stream(spark, small_dir).collect()}
+    assert got == expected
+
+    cols = ["library", "action", "key", "version_from", "version_to"]
+    streamed = bag(stream_jobs.history_stream(spark, small_dir).select(cols).collect())
+    # One pass over all marks logs what the full load logs; only the sync time differs.
+    full_load = bag(history_view(state.history, state.history_keys, state.libraries).select(cols).collect())
+    assert streamed == full_load
