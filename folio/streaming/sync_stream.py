@@ -115,9 +115,10 @@ def pull_rate_windows(
 ) -> DataFrame:
     """Completed pulls per library in event-time windows of ``landed_at``.
 
-    Marks later than the watermark (``lateness`` behind the newest mark seen)
-    are dropped, repeated marks are counted once within the watermark, and a
-    window is written once the watermark has passed its end (append mode).
+    Marks later than the watermark (``lateness`` behind the newest mark of
+    earlier micro-batches, as Spark judges late rows) are dropped, repeated
+    marks are counted once within the watermark, and a window is written once
+    the watermark has passed its end (append mode).
     """
     lib = "user_or_group_prefix"
     # Watermarks need a zoned timestamp; landed_at is read in the session's zone.

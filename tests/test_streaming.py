@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import time
 import zlib
 
 import pyarrow as pa
@@ -81,9 +83,14 @@ def test_pull_rate_windows_drop_late_marks(spark):
 
     folder = tempfile.mkdtemp(prefix="folio-rate-marks-")
     write_marks(folder, "a", [mark("/g/1", 1, 10, 0), mark("/g/1", 2, 10, 30), mark("/g/2", 3, 10, 10), mark("/g/1", 4, 13, 0)])
-    # After the first file the watermark is 11:00: the 09:30 mark is too late, 12:15 is not.
-    write_marks(folder, "b", [mark("/g/1", 5, 9, 30), mark("/g/1", 6, 12, 15), mark("/g/1", 2, 10, 30)])
-    write_marks(folder, "c", [mark("/g/2", 7, 16, 30)])
+    # Late rows are judged by the watermark of the batch before: 11:00 (13:00 - 2 h) by the third
+    # file, so its 09:30 mark is dropped; a repeated mark counts once.
+    write_marks(folder, "b", [mark("/g/1", 6, 12, 15), mark("/g/1", 2, 10, 30)])
+    write_marks(folder, "c", [mark("/g/1", 5, 9, 30), mark("/g/2", 7, 16, 30)])
+    # The stream reads files in landing order (modification time): a, then b, then c.
+    now = time.time()
+    for offset, name in enumerate("abc"):
+        os.utime(f"{folder}/{name}.parquet", (now - 60 + 10 * offset, now - 60 + 10 * offset))
     root = tempfile.mkdtemp(prefix="folio-rate-")
     out = pull_rate_windows(spark, folder, f"{root}/out", f"{root}/checkpoint", max_files_per_trigger=1)
     got = sorted((r[LIB], r.window_start.hour, r.window_end.hour, r.pulls) for r in out.collect())
