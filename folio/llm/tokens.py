@@ -5,12 +5,11 @@ A file is a Parquet table with one row per block of whole documents:
 ``shard``, ``at``   the writing partition, and how many of its ids stand before the block
 ``doc_ids``         the block's documents, in ascending order
 ``sizes``           ids of each document
-``offsets``         first 64-bit word of each document
 ``packed``          little-endian 64-bit words. The top 4 bits select how many ids of how
                     many bits fill the other 60, lowest first (see ``PACKINGS``)
 ``escapes``         values of 60 bits or more; selector 15 holds a value's place here
 
-Any document can be decoded alone, and all words of one selector at once.
+A block can be read alone: its ids' place among all ids is ``at`` plus those of the shards before.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,90 +34,106 @@ PACKINGS = {1: (1, 60), 2: (2, 30), 3: (3, 20), 4: (4, 15), 5: (5, 12), 6: (6, 1
 ESCAPE = 15
 #: A block is closed once it has so many ids.
 BLOCK_IDS = 1 << 18
-BLOCKS = "shard int, at long, doc_ids array<long>, sizes array<int>, offsets array<int>, packed binary, escapes array<long>"
+BLOCKS = "shard int, at long, doc_ids array<long>, sizes array<int>, packed binary, escapes array<long>"
 
 
-def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """64-bit words of the ids (unsigned 64-bit) of consecutive documents, each document's first word, and the escapes."""
-    ids = ids.astype(np.uint64)
-    n, ends = len(ids), np.cumsum(sizes)
-    end = np.repeat(ends, sizes)
-    at = np.arange(n)
-    step, choice = np.minimum(1, end - at), np.full(n, ESCAPE, np.uint8)
+def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit words for ids (unsigned, up to 64 bits), each with as many as fit, and the escapes."""
+    n = len(ids)
+    choice, step = np.full(n, ESCAPE, np.uint8), np.ones(n, np.uint8)
     for selector, (count, bits) in PACKINGS.items():
-        wide = np.where(ids >> np.uint64(bits) > 0, at, n)
-        clear = np.minimum.accumulate(wide[::-1])[::-1]  # the next id that doesn't fit
-        upto = np.minimum(at + count, end)
-        fits = clear >= upto
-        choice[fits] = selector
-        step[fits] = (upto - at)[fits]
-    heads, i, steps = [], 0, step.tolist()
+        small = np.zeros(n + count, np.int32)  # past the end there is room for zeros
+        small[:n] = ids >> ids.dtype.type(bits) == 0 if bits < 8 * ids.itemsize else True
+        small[n:] = 1
+        upto = np.concatenate([[0], np.cumsum(small, dtype=np.int32)])
+        fits = upto[count : count + n] - upto[:n] == count
+        choice[fits], step[fits] = selector, count
+    heads, i, steps = [], 0, step.tobytes()
     while i < n:
         heads.append(i)
         i += steps[i]
     heads = np.asarray(heads, np.int64)
-    words = choice[heads].astype(np.uint64) << np.uint64(60)
+    wide = np.concatenate([ids.astype(np.uint64), np.zeros(60, np.uint64)])
+    chosen = choice[heads]
+    words = chosen.astype(np.uint64) << np.uint64(60)
     for selector, (count, bits) in PACKINGS.items():
-        own = np.flatnonzero(choice[heads] == selector)
-        first, taken = heads[own], step[heads[own]]
-        for k in range(count):
-            own, first, taken = (x[taken > k] for x in (own, first, taken))
-            words[own] |= ids[first + k] << np.uint64(bits * k)
-    escaped = np.flatnonzero(choice[heads] == ESCAPE)
+        own = np.flatnonzero(chosen == selector)
+        for k in range(count if len(own) else 0):
+            words[own] |= wide[heads[own] + k] << np.uint64(bits * k)
+    escaped = np.flatnonzero(chosen == ESCAPE)
     words[escaped] |= np.arange(len(escaped), dtype=np.uint64)
-    return words, np.searchsorted(heads, ends - sizes), ids[heads[escaped]]
+    return words, wide[heads[escaped]]
 
 
-def unpack(words: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, escapes: np.ndarray) -> np.ndarray:
-    """The ids that ``pack`` got: every word's place follows from the sizes, and words of one selector are decoded together."""
+def unpack(words: np.ndarray, n: int, escapes: np.ndarray) -> np.ndarray:
+    """The ``n`` ids that ``pack`` got; all words of one selector are decoded together."""
     selector = (words >> np.uint64(60)).astype(np.int64)
     room = np.array([0, *[count for count, _ in PACKINGS.values()], 1])[selector]
-    filled = np.concatenate([[0], np.cumsum(room)])
-    spans = np.diff(np.append(offsets, len(words)))
-    ends = np.cumsum(sizes)
-    place = filled[:-1] + np.repeat(ends - sizes - filled[offsets], spans)
-    end = np.repeat(ends, spans)
-    out = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint64)
+    place = np.cumsum(room) - room
+    out = np.zeros(n + 60, np.uint64)
     for k, (count, bits) in PACKINGS.items():
         own = np.flatnonzero(selector == k)
-        for j in range(count):
-            own = own[place[own] + j < end[own]]
+        for j in range(count if len(own) else 0):
             out[place[own] + j] = (words[own] >> np.uint64(bits * j)) & np.uint64((1 << bits) - 1)
     own = np.flatnonzero(selector == ESCAPE)
     out[place[own]] = escapes[(words[own] & np.uint64((1 << 60) - 1)).astype(np.int64)]
-    return out
+    return out[:n]
+
+
+def byte_characters() -> dict[int, int]:
+    """How byte-level vocabularies write a byte that isn't a visible Latin-1 character: 256 and up, in order."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + n for n, b in enumerate(hidden)}
 
 
 class WordIds(dict):
-    """Ids of white-space separated words by their bytes, from a tokenizer that drops white space.
+    """Ids of white-space separated words by their bytes, each word encoded once.
 
-    Such a tokenizer also splits letters from punctuation, so a plain Latin word is looked
-    up in lower case and apart from the punctuation after it."""
+    The tokenizer is a byte-level one in lower case that drops white space and splits letters
+    from punctuation, so a plain Latin word is encoded in lower case and apart from the
+    punctuation after it. The dictionary gives a word's place in ``flat``, where its ids are."""
 
     LIMIT = 600_000
+    characters = byte_characters()
     plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:|&*#$%]*)")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.flat, self.ends = array("I"), array("q", [0])
+
+    def ids(self, word: bytes) -> array:
+        place = self[word]
+        return self.flat[self.ends[place] : self.ends[place + 1]]
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
+    def __missing__(self, word: bytes) -> int:
         text = word.decode()
         m = self.plain.fullmatch(text)
         if not m:
-            ids = tuple(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        elif m[2] or m[1] != m[1].lower():
-            ids = self[m[1].lower().encode()] + (self[m[2].encode()] if m[2] else ())
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif m[2] and m[1]:
+            ids = self.ids(m[1].lower().encode()) + self.ids(m[2].encode())
+        elif m[1] != m[1].lower():
+            ids = self.ids(m[1].lower().encode())
         else:
-            ids = tuple(t.id for t in self.tokenizer.model.tokenize(text))
-        self[word] = ids
-        return ids
+            ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.characters))]
+        self.flat.extend(ids)
+        self.ends.append(len(self.flat))
+        self[word] = place = len(self.ends) - 2
+        return place
 
     def encode(self, text: str | None) -> np.ndarray:
         if len(self) > self.LIMIT:
             self.clear()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, (text or "").encode().split())), np.uint32)
+            self.flat, self.ends = array("I"), array("q", [0])
+        words = (text or "").encode().split()
+        place = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        ends = np.frombuffer(self.ends, np.int64)
+        sizes = ends[place + 1] - ends[place]
+        upto = np.cumsum(sizes)
+        at = np.repeat(ends[place] - upto + sizes, sizes) + np.arange(sizes.sum())
+        return np.frombuffer(self.flat, np.uint32)[at] if len(at) else np.zeros(0, np.uint32)
 
 
 @lru_cache(maxsize=1)
@@ -131,7 +146,7 @@ def write_token_blocks(docs: DataFrame, folder: str, tokenizer_file: str, end_id
     """Encode whole texts, ``end_id`` after each, into blocks in ascending order of ``doc_id``; returns the table as written.
 
     A null text is empty and has the end id alone. Null document ids come first, and rows with
-    equal ids stay rows of their own, in the order of their texts. The tokenizer must drop white space."""
+    equal ids stay rows of their own, in the order of their texts. For the tokenizer, see ``WordIds``."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, shard, at = word_ids(tokenizer_file), TaskContext.get().partitionId(), 0
@@ -140,8 +155,8 @@ def write_token_blocks(docs: DataFrame, folder: str, tokenizer_file: str, end_id
         def block() -> pa.RecordBatch:
             nonlocal at, held
             sizes = np.array([len(x) for _, x in held])
-            words, offsets, escapes = pack(np.concatenate([x for _, x in held]), sizes)
-            out = {"shard": shard, "at": at, "doc_ids": [d for d, _ in held], "sizes": sizes.tolist(), "offsets": offsets.tolist(), "packed": words.astype("<u8").tobytes(), "escapes": escapes.astype(np.int64).tolist()}
+            words, escapes = pack(np.concatenate([x for _, x in held]))
+            out = {"shard": shard, "at": at, "doc_ids": [d for d, _ in held], "sizes": sizes.tolist(), "packed": words.astype("<u8").tobytes(), "escapes": escapes.astype(np.int64).tolist()}
             at, held = at + int(sizes.sum()), []
             return pa.RecordBatch.from_pylist([out], schema)
 
@@ -157,8 +172,7 @@ def write_token_blocks(docs: DataFrame, folder: str, tokenizer_file: str, end_id
         if held:
             yield block()
 
-    ints = pa.list_(pa.int32())
-    schema = pa.schema([("shard", pa.int32()), ("at", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", ints), ("offsets", ints), ("packed", pa.binary()), ("escapes", pa.list_(pa.int64()))])
+    schema = pa.schema([("shard", pa.int32()), ("at", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("packed", pa.binary()), ("escapes", pa.list_(pa.int64()))])
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(encode, BLOCKS).write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.schema(BLOCKS).parquet(folder)
@@ -170,8 +184,8 @@ def token_index(blocks: DataFrame) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                sizes, offsets = (np.array(row[k], np.int64) for k in ("sizes", "offsets"))
-                ids = unpack(np.frombuffer(row["packed"], "<u8"), sizes, offsets, np.array(row["escapes"], np.int64).astype(np.uint64)).astype("<u4")
+                sizes = np.array(row["sizes"], np.int64)
+                ids = unpack(np.frombuffer(row["packed"], "<u8"), int(sizes.sum()), np.array(row["escapes"], np.int64).astype(np.uint64)).astype("<u4")
                 ends = np.cumsum(sizes)
                 crcs = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends - sizes, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + row["at"] + ends - sizes), pa.array(sizes), pa.array(crcs, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
