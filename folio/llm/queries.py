@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import mixing, tokens
+from folio.llm import mixing, pii, secret_scan, tokens
 from folio.session import work_path
 
 #: The end id that is written after each document.
@@ -36,3 +36,16 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents, written to files and read back: place, number and checksum."""
     blocks = tokens.write_token_blocks(table(spark, folder, "documents"), work_path(spark, "tokens"), tokenizer_file(), END_ID)
     return tokens.token_index(blocks)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.personal_data(table(spark, folder, "documents"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, and all spans."""
+    rows = secret_scan.secrets(table(spark, folder, "documents"))
+    known = F.filter("found", lambda s: s["kind"] < 3)
+    counts = [secret_scan.count_of(F.col("found"), n).alias(f"n_{kind}") for n, kind in enumerate(secret_scan.KINDS)]
+    return rows.select("doc_id", *counts, F.sha2(secret_scan.joined(known), 256).alias("base_sha256"), secret_scan.joined(F.col("found")).alias("spans"))
