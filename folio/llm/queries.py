@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import mixing, pii, secret_scan, tokens
+from folio.llm import mixing, passages, pii, secret_scan, tokens
 from folio.session import work_path
 
 #: The end id that is written after each document.
@@ -49,3 +49,10 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("found", lambda s: s["kind"] < 3)
     counts = [secret_scan.count_of(F.col("found"), n).alias(f"n_{kind}") for n, kind in enumerate(secret_scan.KINDS)]
     return rows.select("doc_id", *counts, F.sha2(secret_scan.joined(known), 256).alias("base_sha256"), secret_scan.joined(F.col("found")).alias("spans"))
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that remain of every document without passages of 35 words that occur elsewhere."""
+    rows = passages.without_repeats(table(spark, folder, "documents"), size=35)
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+quality_scores = language_model_scores = near_duplicates = benchmark_leaks = nearest_vectors = None

@@ -115,3 +115,26 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
 def text_of_word(first: np.ndarray) -> np.ndarray:
     """For each word, the number of its text."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
+def second_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Other hashes of the same words, so that windows get a second hash independent of the first."""
+    return mix(hashes ^ np.uint64(0xA0761D6478BD642F))
+
+
+def to_planes(keys: np.ndarray, width: int = 8) -> bytes:
+    """Sorted keys under ``256 ** width``, by byte planes: the upper planes compress well."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def from_planes(planes: bytes, width: int = 8) -> np.ndarray:
+    out = np.zeros((len(planes) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+    return out.view("<u8").ravel()
+
+
+def in_sorted(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """For each key, whether the sorted array ``known`` has it."""
+    if not len(known):
+        return np.zeros(len(keys), bool)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
