@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import mixing, passages, pii, secret_scan, tokens
+from folio.llm import mixing, neighbours, passages, pii, secret_scan, tokens
 from folio.session import work_path
 
 #: The end id that is written after each document.
@@ -55,4 +55,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-quality_scores = language_model_scores = near_duplicates = benchmark_leaks = nearest_vectors = None
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by near-equal word shingles, and the one that is kept of each."""
+    return neighbours.near_duplicates(table(spark, folder, "documents")).drop("text_hash")
+
+
+quality_scores = language_model_scores = benchmark_leaks = nearest_vectors = None
