@@ -9,11 +9,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import mixing, neighbours, passages, pii, secret_scan, tokens
+from folio.llm import mixing, neighbours, passages, pii, quality, secret_scan, tokens
 from folio.session import work_path
 
 #: The end id that is written after each document.
 END_ID = 2
+#: Documents with a quality score under this are rejected.
+GOOD = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,4 +62,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.near_duplicates(table(spark, folder, "documents")).drop("text_hash")
 
 
-quality_scores = language_model_scores = benchmark_leaks = nearest_vectors = None
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones outside the held-out fifth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    rows = quality.scored(docs, quality.train(docs, table(spark, folder, "labels")))
+    good = (F.col("quality_score") >= GOOD).cast("int")
+    return rows.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"), good.alias("predicted"))
+
+
+language_model_scores = benchmark_leaks = nearest_vectors = None
