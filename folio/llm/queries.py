@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import mixing, neighbours, passages, pii, quality, secret_scan, tokens
+from folio.llm import mixing, neighbours, passages, pii, quality, secret_scan, tokens, vectors
 from folio.session import work_path
 
 #: The end id that is written after each document.
@@ -70,4 +70,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"), good.alias("predicted"))
 
 
-language_model_scores = benchmark_leaks = nearest_vectors = None
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of each twentieth one."""
+    return vectors.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+language_model_scores = benchmark_leaks = None
