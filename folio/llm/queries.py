@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import mixing, neighbours, passages, pii, quality, secret_scan, tokens, vectors
+from folio.llm import leaks, mixing, neighbours, passages, pii, quality, secret_scan, tokens, vectors
 from folio.session import work_path
 
 #: The end id that is written after each document.
@@ -75,4 +75,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
 
 
-language_model_scores = benchmark_leaks = None
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents contain benchmark items, up to some edits."""
+    return leaks.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+language_model_scores = None
