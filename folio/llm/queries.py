@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import leaks, mixing, neighbours, passages, pii, quality, secret_scan, tokens, vectors
+from folio.llm import language_model, leaks, mixing, neighbours, passages, pii, quality, secret_scan, tokens, vectors
 from folio.session import work_path
 
 #: The end id that is written after each document.
@@ -80,4 +80,6 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-language_model_scores = None
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them."""
+    return language_model.scores(table(spark, folder, "documents"))
