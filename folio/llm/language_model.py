@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,58 +106,52 @@ def scores(docs: DataFrame, held_out_of: int = 5, held_out: int = 1, doc_id: str
     Per row: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (words alone, each count raised by a half) and ``score`` (the
     model's log10 probability). A null or empty text has its end alone; a null id is never held out.
-    ``blocks`` (four for each shuffle partition, if not given) should grow with the corpus."""
-    blocks = blocks or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ``blocks`` (two for each shuffle partition, if not given) should grow with the corpus."""
+    blocks = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % held_out_of == held_out, F.lit(False))
     texts = rows.withColumn("held_out", out).withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("pairs", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary())])
+    kinds = ("word", "pair")
+    question = pa.schema([("part", pa.int32()), ("block", pa.int32()), *((f"{k}_{x}", pa.binary()) for k in kinds for x in ("keys", "counts"))])
+    reply = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("word", pa.binary()), ("pair", pa.binary()), ("seen", pa.int64()), ("tokens", pa.int64())])
 
     def ask(table: pa.Table) -> pa.Table:
         tokens = tokens_of(table)
         learned = np.repeat(~np.asarray(table["held_out"]), np.diff(tokens.first))
-        asked = []
-        for pairs, hashes in ((False, tokens.word), (True, tokens.pair)):
-            keys = distinct(hashes, blocks)
+        asked = [{"part": p, "block": table["block"][0].as_py()} for p in range(blocks)]
+        for kind in kinds:
+            keys = distinct(getattr(tokens, kind), blocks)
             counts = np.bincount(keys.token[learned], minlength=len(keys.key))
             bounds = np.searchsorted(keys.part, np.arange(blocks + 1))
-            for p in np.flatnonzero(np.diff(bounds)):
-                own = slice(bounds[p], bounds[p + 1])
-                asked.append({"part": int(p), "block": table["block"][0].as_py(), "pairs": pairs, "keys": to_planes(keys.key[own], WIDTH), "counts": to_planes(counts[own])})
-        return pa.Table.from_pylist(asked, schema)
+            for row, a, b in zip(asked, bounds[:-1], bounds[1:], strict=True):
+                row[f"{kind}_keys"], row[f"{kind}_counts"] = to_planes(keys.key[a:b], WIDTH), to_planes(counts[a:b])
+        return pa.Table.from_pylist(asked, question)
 
     def count(table: pa.Table) -> pa.Table:
         """Corpus counts in the order asked for; in a row without a block, how many words of the part were seen, and how often."""
-        answers = []
-        for kind in (False, True):
-            own = table.filter(pc.equal(table["pairs"], kind))
-            keys = [from_planes(k, WIDTH) for k in own["keys"].to_pylist()]
-            if not keys:
-                continue
-            _, place = np.unique(np.concatenate(keys), return_inverse=True)
-            total = np.zeros(int(place.max()) + 1, np.int64)
-            np.add.at(total, place, np.concatenate([from_planes(c) for c in own["counts"].to_pylist()]).astype(np.int64))
+        answers = {"part": table["part"].to_pylist() + [None], "block": table["block"].to_pylist() + [None]}
+        for kind in kinds:
+            keys = [from_planes(k, WIDTH) for k in table[f"{kind}_keys"].to_pylist()]
+            names, place = np.unique(np.concatenate(keys), return_inverse=True)
+            total = np.zeros(len(names), np.int64)
+            np.add.at(total, place, np.concatenate([from_planes(c) for c in table[f"{kind}_counts"].to_pylist()]).astype(np.int64))
             ends = np.cumsum([len(k) for k in keys])
-            for block, part, a, b in zip(own["block"].to_pylist(), own["part"].to_pylist(), np.append(0, ends[:-1]), ends, strict=True):
-                answers.append({"part": part, "block": block, "pairs": kind, "counts": to_planes(total[place[a:b]])})
-            if not kind:
-                answers.append({"part": own["part"][0].as_py(), "seen": int((total > 0).sum()), "tokens": int(total.sum())})
-        return pa.Table.from_pylist(answers, pa.schema([("part", pa.int32()), ("block", pa.int32()), ("pairs", pa.bool_()), ("counts", pa.binary()), ("seen", pa.int64()), ("tokens", pa.int64())]))
-
-    asked = texts.groupBy("block").applyInArrow(ask, "part int, block int, pairs boolean, keys binary, counts binary")
-    answers = cut(asked.groupBy("part").applyInArrow(count, "part int, block int, pairs boolean, counts binary, seen long, tokens long"))
+            answers[kind] = [to_planes(total[place[b - len(k) : b]]) for k, b in zip(keys, ends, strict=True)] + [None]
+            if kind == "word":
+                none = [None] * len(keys)
+                answers["seen"], answers["tokens"] = none + [int((total > 0).sum())], none + [int(total.sum())]
+        return pa.Table.from_pydict(answers, reply)
+
+    asked = texts.groupBy("block").applyInArrow(ask, "part int, block int, word_keys binary, word_counts binary, pair_keys binary, pair_counts binary")
+    answers = cut(asked.groupBy("part").applyInArrow(count, "part int, block int, word binary, pair binary, seen long, tokens long"))
     seen, total = answers.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def corpus_counts(tokens: Tokens, answer: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How often each token, its context and both together occur in the training texts."""
         answer = answer.sort_by("part")
-        found = {}
-        for pairs, hashes in ((False, tokens.word), (True, tokens.pair)):
-            own = answer.filter(pc.equal(answer["pairs"], pairs))["counts"].to_pylist()
-            found[pairs] = np.concatenate([from_planes(c) for c in own]).astype(np.int64)[distinct(hashes, blocks).token]
-        word = found[False]
+        word, pair = (np.concatenate([from_planes(c) for c in answer[k].to_pylist()]).astype(np.int64)[distinct(getattr(tokens, k), blocks).token] for k in kinds)
         ends = word[tokens.word == END][0]
-        return word, np.concatenate([[ends], word[:-1]]), found[True]
+        return word, np.concatenate([[ends], word[:-1]]), pair
 
     def events(table: pa.Table, answer: pa.Table) -> pa.Table:
         """Events of training texts by bucket and rounded estimates, each without itself in the counts."""
@@ -188,5 +181,5 @@ def scores(docs: DataFrame, held_out_of: int = 5, held_out: int = 1, doc_id: str
         return pa.table([table["doc_id"], table["held_out"], np.diff(tokens.first), per_text((word > 0).astype(np.int64)), np.full(table.num_rows, total), per_text(base), per_text(np.log10(chance))], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    found = answers.where("block is not null").select("part", "block", "pairs", "counts")
+    found = answers.where("block is not null").select("part", "block", "word", "pair")
     return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
