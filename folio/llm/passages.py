@@ -64,10 +64,10 @@ def without_repeats(docs: DataFrame, size: int = 35, shortest: int = 18, doc_id:
 
     Elsewhere includes the same text and equal rows. All windows are judged on the texts as given.
     Kept words are joined by one space. A null or empty text, or one shorter than a window, keeps
-    all its words. ``blocks`` (two for each shuffle partition, if not given) should grow with the
+    all its words. ``blocks`` (one for each shuffle partition, if not given) should grow with the
     corpus: a task holds one block's text, or one of as many parts of the keys. Each block
     sends each part one row."""
-    blocks = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = blocked(docs, blocks, doc_id, text)
     sizes = levels(size, shortest)
     widths = [SHORT_KEY] * (len(sizes) - 1) + [8]
