@@ -7,7 +7,9 @@ shuffled while deciding what changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import falsy_to_null, version_number
@@ -28,6 +30,11 @@ def complete_pulls(pull_marks: DataFrame) -> DataFrame:
     )
 
 
+def time_literal(value: dt.datetime) -> Column:
+    """``value`` as a zoneless time. Built from text, as a datetime literal would shift with the machine's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def cursors_from_marks(pull_marks: DataFrame, before) -> DataFrame:
     """``(lib, cursor)``: the highest version among pulls marked before a time.
 
@@ -35,7 +42,7 @@ def cursors_from_marks(pull_marks: DataFrame, before) -> DataFrame:
     Parquet scan can apply it.
     """
     return (
-        complete_pulls(pull_marks.where(F.col("landed_at") < F.lit(before)))
+        complete_pulls(pull_marks.where(F.col("landed_at") < time_literal(before)))
         .groupBy(LIB)
         .agg(F.max("version").alias("cursor"))
     )

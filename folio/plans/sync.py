@@ -204,23 +204,28 @@ def sync(
         prior = empty_state(spark, catalog)
     prior = purge(prior, libraries)
 
-    synced_lit = F.lit(synced).cast("timestamp_ntz")
+    synced_lit = C.time_literal(synced)
 
     # 2. Pulls: complete, readable, above the cursor.
     pulls = C.complete_pulls(landed.pull_marks).join(libraries.select(LIB), LIB, "left_semi")
     cursors = None if rebuild else prior.libraries.select(LIB, F.col("version").alias("cursor"))
     applied = cut(C.pulls_above_cursor(pulls, cursors))
-    if not rebuild and applied.isEmpty():
+    unordered = pulls.where(F.col("version").isNull()).select(LIB, "pull_id")
+    if not rebuild and applied.isEmpty() and unordered.isEmpty():
         return _unchanged(spark, prior, applied)
     changed_libs = applied.select(LIB).distinct()
 
     # Torn pulls among those this step would read, including pulls whose
-    # version is not a number and so can never be ordered.
-    unordered = pulls.where(F.col("version").isNull()).select(LIB, "pull_id")
-    considered = applied.select(LIB, "pull_id").unionByName(unordered.join(changed_libs, LIB, "left_semi"))
-    torn = torn_pulls(
-        landed.pull_marks, landed.version_maps, landed.deletion_logs, landed.collection_records, landed.item_records
-    ).join(considered.select("pull_id"), "pull_id", "left_semi")
+    # version is not a number and so can never be ordered. The library is
+    # the completion mark's: a stray page may name another.
+    considered = applied.select(LIB, "pull_id").unionByName(unordered)
+    pages = (landed.pull_marks, landed.version_maps, landed.deletion_logs, landed.collection_records, landed.item_records)
+    torn = (
+        torn_pulls(*(t.join(considered.select("pull_id"), "pull_id", "left_semi") for t in pages))
+        .drop(LIB)
+        .join(considered, "pull_id")
+    )
+    applied_bodies = landed.item_records.join(applied.select("pull_id"), "pull_id", "left_semi")
 
     # 3. Events per key.
     changed = cut(C.changed_keys(applied, landed.version_maps))
@@ -232,7 +237,7 @@ def sync(
 
     # An upsert is a changed key whose body arrived in the same pull.
     upserts = cut(
-        upsert_keys.select(LIB, "pull_id", "key", "pull_version").join(C.body_facts(landed.item_records), ["pull_id", "key"])
+        upsert_keys.select(LIB, "pull_id", "key", "pull_version").join(C.body_facts(applied_bodies), ["pull_id", "key"])
     )
     events = upserts.select(LIB, "key", "pull_id", "pull_version", F.lit(1).alias("kind")).unionByName(
         tombs.select(LIB, "key", "pull_id", "pull_version", F.lit(0).alias("kind"))
@@ -273,7 +278,7 @@ def sync(
         .join(applied.select(LIB, "pull_id"), "pull_id")
     )
     violations = constraint_violations(changed_candidate, null_key_bodies)
-    null_names = changed_libs.join(libraries.where(F.col("name").isNull()).select(LIB), LIB, "left_semi")
+    null_names = considered.select(LIB).distinct().join(libraries.where(F.col("name").isNull()).select(LIB), LIB, "left_semi")
     rejected = (
         torn.groupBy(LIB).agg(F.count(F.lit(1)).alias("count")).withColumn("reason", F.lit("torn_pull"))
         .unionByName(found_orphans.groupBy(LIB).agg(F.count(F.lit(1)).alias("count")).withColumn("reason", F.lit("orphan")))
@@ -309,7 +314,7 @@ def sync(
     # The library is the pull's (from its completion mark), not the page
     # envelope's: a stray page naming another library cannot move an item.
     new_flags = final_narrow.where(F.col("pull_id").isNotNull()).select(LIB, "pull_id", "key", F.col("deleted").alias("final_deleted"))
-    bodies = landed.item_records.where(F.col("data.key").isNotNull()).withColumn("key", F.col("data.key")).drop(LIB)
+    bodies = applied_bodies.where(F.col("data.key").isNotNull()).withColumn("key", F.col("data.key")).drop(LIB)
     winning_bodies = bodies.join(new_flags, ["pull_id", "key"]).dropDuplicates(["pull_id", "key"])
     columns = stored_schema_columns(catalog) + PROVENANCE
     new_items = (
@@ -319,7 +324,9 @@ def sync(
         .withColumn("deleted", F.col("_final"))
         .select(columns)
     )
-    items = prior_kept.select(columns).unionByName(new_items)
+    # Fields that the catalogue gained since are null in rows stored before.
+    gained = {f.name: F.lit(None).cast(f.dataType) for f in new_items.schema if f.name not in prior_kept.columns}
+    items = prior_kept.withColumns(gained).select(columns).unionByName(new_items)
 
     # 7. Collections, cursors and history of accepted changed libraries.
     accepted_pulls = applied.join(accepted_libs, LIB, "left_semi")

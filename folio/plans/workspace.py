@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.operators.changes import time_literal
 from folio.plans import store
 from folio.plans.sync import State, StepResult, all_marked_libraries, sync
 from folio.session import work_path
@@ -64,7 +65,7 @@ class Workspace:
 
     @cached_property
     def early_marks(self) -> DataFrame:
-        return self.landed.pull_marks.where(F.col("landed_at") < F.lit(STEP_CUTOFF))
+        return self.landed.pull_marks.where(F.col("landed_at") < time_literal(STEP_CUTOFF))
 
     @cached_property
     def first_step(self) -> Built:

@@ -61,9 +61,12 @@ def cut(df: DataFrame) -> DataFrame:
     Used where a plan would otherwise repeat a subtree many times (iterations,
     values used by several branches). The table is computed once, in one job,
     lives on the shared file system (it survives the loss of an executor), and
-    reading it back keeps column pruning and filter pushdown.
+    reading it back keeps column pruning and filter pushdown. The folder is
+    removed when the application ends.
     """
     spark = df.sparkSession
     path = work_path(spark, "cut")
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
     return spark.read.parquet(path)

@@ -67,8 +67,11 @@ def run_sync_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         prior, last = store.latest_state(spark, state_root)
         if last >= batch_id:
+            # The job stopped after this batch's commit, perhaps before its hook.
+            if last == batch_id and on_batch is not None:
+                on_batch(prior, batch_id, prior.history.agg(F.max("synced")).first()[0])
             return
-        synced = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        synced = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch.write.mode("overwrite").parquet(f"{state_root}/marks/batch-{batch_id:09d}")
         marks_so_far = spark.read.schema(PULL_MARKS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{state_root}/marks")
         result = sync(spark, landed.with_marks(marks_so_far), catalog, prior, synced, libraries=libraries)

@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from folio.operators.changes import time_literal
 from folio.plans.sync import sync
 from folio.sources.catalog import FieldCatalog
 from folio.sources.landed import (
@@ -158,3 +161,29 @@ def test_trash_restores_count_children_left_in_trash(spark, full_load):
     second = sync(spark, landed_from(spark, later), catalog, first.state, dt.datetime(2025, 2, 1))
     got = [tuple(r) for r in trash_restores(first.state.items, second.state.items).collect()]
     assert got == [("/users/1", "A", "journalArticle", 1)]
+
+
+def test_unnumbered_and_torn_pulls_reject_the_library_of_their_mark(spark):
+    unnumbered = [("/groups/8", 4, "W/1228", JAN, {"T": 3}, [], [body("T")], []) if p[1] == 4 else p for p in PULLS]
+    landed = landed_from(spark, unnumbered, torn=())
+    found = sync(spark, landed, FieldCatalog.collect(landed.field_list), None, FEB).rejected.where("reason = 'torn_pull'")
+    assert [tuple(r) for r in found.collect()] == [("/groups/8", "torn_pull", 1)]
+
+    # A page of the torn pull of one library names another.
+    landed = landed_from(spark, PULLS)
+    stray = spark.createDataFrame([("/groups/7", 4, "9", {"T": 3})], VERSION_MAPS_SCHEMA)
+    landed = replace(landed, version_maps=landed.version_maps.unionByName(stray))
+    result = sync(spark, landed, FieldCatalog.collect(landed.field_list), None, FEB)
+    assert [tuple(r) for r in result.rejected.where("reason = 'torn_pull'").collect()] == [("/groups/8", "torn_pull", 1)]
+    assert "/groups/7" in {r[LIB] for r in result.state.libraries.collect()}
+
+
+def test_times_do_not_depend_on_the_machines_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/Los_Angeles")
+    time.tzset()
+    try:
+        found = spark.range(1).select(time_literal(dt.datetime(2024, 7, 1)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert found == "2024-07-01 00:00:00"
