@@ -25,7 +25,7 @@ from folio.session import cut
 SAMPLE = 16_000
 SAMPLE_QUERIES = 300
 MAX_LISTS = 2048
-LIST_SIZE = 1600
+LIST_SIZE = 800
 COPIES = 4
 #: A boundary vector is posted to centroids up to this many times as far as its nearest.
 BOUNDARY = 1.25
