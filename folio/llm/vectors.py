@@ -5,8 +5,9 @@ centroid, and a vector near a boundary also to the next ones, up to ``COPIES`` l
 centroids nearest to a vector are found by best-first steps over a graph that links each
 centroid to its neighbours. A query reads the lists whose centroids are at most ``reach``
 times as far as the nearest one; ``reach`` is the smallest that finds ``RECALL`` of the
-sample's true neighbours. Lists are cut into chunks, so that a task sees at most ``CHUNK``
-vectors and as many queries, also where a third of all vectors are alike.
+sample's true neighbours. It reads the nearest list first; from the others it takes only what
+is as near as the last of those finds. Lists are cut into chunks, so that a task sees at most
+``CHUNK`` vectors and as many queries, also where a third of all vectors are alike.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def usable(vector: Column) -> Column:
 
 
 def posted(rows: DataFrame, index: Index, queries: bool) -> DataFrame:
-    """``rows`` (id, vector) once for each list: those a vector is stored in, or those a query reads."""
+    """``rows`` (id, vector) once for each list: those a vector is stored in, or those a query reads. ``home`` marks the nearest."""
     count, reach = (len(index.centroids), index.reach) if queries else (min(COPIES, len(index.centroids)), BOUNDARY)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,14 +108,15 @@ def posted(rows: DataFrame, index: Index, queries: bool) -> DataFrame:
                 x = unit(np.stack([np.asarray(v, np.float32) for v in part["vector"].to_pylist()]))
                 lists, away = nearest_centroids(index, x, count)
                 row, k = np.nonzero(away <= reach * away[:, :1] + 1e-6)
-                yield pa.RecordBatch.from_arrays([pa.array(lists[row, k], pa.int32()), part["id"].take(pa.array(row)), part["vector"].take(pa.array(row))], ["list", "id", "vector"])
+                columns = [pa.array(lists[row, k], pa.int32()), part["id"].take(pa.array(row)), part["vector"].take(pa.array(row)), pa.array(k == 0)]
+                yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector", "home"])
 
-    return rows.mapInArrow(post, "list int, id long, vector array<double>")
+    return rows.mapInArrow(post, "list int, id long, vector array<double>, home boolean")
 
 
 def best_of_chunk(vectors: pa.Table, queries: pa.Table, count: int) -> pa.Table:
-    """Each query's ``count`` nearest vectors of a chunk, other than its own; ties to the smaller id."""
-    ids, asked = vectors["id"].to_numpy(), queries["id"].to_numpy()
+    """Each query's ``count`` nearest vectors of a chunk, other than its own, that score ``least`` or more; ties to the smaller id."""
+    ids, asked, bounds = vectors["id"].to_numpy(), queries["id"].to_numpy(), queries["least"].to_numpy()
     out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(ids) and len(asked):
         x, q = (np.stack(t["vector"].to_pylist()).astype(np.float64) for t in (vectors, queries))
@@ -123,11 +125,33 @@ def best_of_chunk(vectors: pa.Table, queries: pa.Table, count: int) -> pa.Table:
             least = np.partition(near, -count)[-count] if len(near) > count else -np.inf
             found = np.flatnonzero((near >= least - 1e-9 * max(1.0, abs(least))) & (near > -np.inf)) if np.isfinite(least) else np.flatnonzero(near > -np.inf)
             exact = np.einsum("nd,d->n", x[found], vector)  # equal vectors get equal scores
+            found, exact = found[exact >= bounds[k]], exact[exact >= bounds[k]]
             first = np.lexsort((ids[found], -exact))[:count]
             out.append((np.full(len(first), asked[k]), ids[found][first], exact[first]))
     return pa.table([np.concatenate([o[i] for o in out]) for i in range(3)], ["query_id", "vec_id", "score"])
 
 
+def search(stored: DataFrame, asked: DataFrame, count: int) -> DataFrame:
+    """What ``best_of_chunk`` finds for each query in each chunk of the lists it reads."""
+    counts = lambda posts, name: posts.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias(name))
+    chunks = F.broadcast(counts(stored, "parts").join(counts(asked, "groups"), "list"))  # a row for each list
+    part, group = F.pmod(F.xxhash64("id"), "parts"), F.pmod(F.xxhash64("id"), "groups")
+    every = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.col(number).cast("long") - 1))
+    stored = stored.join(chunks, "list").withColumn("part", part).withColumn("group", every("groups"))
+    asked = asked.join(chunks, "list").withColumn("group", group).withColumn("part", every("parts"))
+    keys = ["list", "part", "group"]
+    # Both sides carry columns of ``chunks``; under new names they can be told apart.
+    stored = stored.select(*[F.col(c).alias(c) for c in (*keys, "id", "vector")])
+    asked = asked.select(*[F.col(c).alias(c) for c in (*keys, "id", "vector", "least")])
+    return stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(lambda v, q: best_of_chunk(v, q, count), "query_id long, vec_id long, score double")
+
+
+def best(found: DataFrame, count: int) -> DataFrame:
+    """Each query's ``count`` nearest finds, with their ``rank``; a vector found in several lists counts once."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
+
 def nearest(vectors: DataFrame, is_query: Column, count: int = 20, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each row of ``vectors`` that ``is_query`` names, the ``count`` rows of other ids with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -143,19 +167,10 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, vec_id: str =
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
     index = fit(np.stack(sample), min(MAX_LISTS, max(1, round(n / LIST_SIZE), min(16, n // 8))), count)
 
-    stored = posted(rows.select("id", "vector"), index, False)
-    asked = posted(rows.where("is_query").select("id", "vector"), index, True)
-    counts = lambda posts, name: posts.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias(name))
-    stored, asked = cut(stored), cut(asked)
-    chunks = F.broadcast(counts(stored, "parts").join(counts(asked, "groups"), "list"))  # a row for each list
-    part, group = F.pmod(F.xxhash64("id"), "parts"), F.pmod(F.xxhash64("id"), "groups")
-    every = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.col(number).cast("long") - 1))
-    stored = stored.join(chunks, "list").withColumn("part", part).withColumn("group", every("groups"))
-    asked = asked.join(chunks, "list").withColumn("group", group).withColumn("part", every("parts"))
-    keys = ["list", "part", "group"]
-    # Both sides carry columns of ``chunks``; under new names they can be told apart.
-    stored, asked = (side.select(*[F.col(c).alias(c) for c in (*keys, "id", "vector")]) for side in (stored, asked))
-    found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(lambda v, q: best_of_chunk(v, q, count), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= count).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+    stored = cut(posted(rows.select("id", "vector"), index, False))
+    asked = cut(posted(rows.where("is_query").select("id", "vector"), index, True))
+    near = cut(best(search(stored, asked.where("home").withColumn("least", F.lit(float("-inf"))), count), count))
+    least = near.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == count, F.min("score")).alias("least"))
+    others = asked.where("not home").join(least, "id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    found = near.select("query_id", "vec_id", "score").unionByName(search(stored, others, count))
+    return best(found, count).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
