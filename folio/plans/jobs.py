@@ -23,8 +23,11 @@ from folio.operators import checks as K
 from folio.operators import hierarchy as H
 from folio.operators import normalize as N
 from folio.operators import views as V
+from folio.plans.recurring import publish_views
 from folio.plans.sync import State, cascade
 from folio.plans.workspace import STEP_CUTOFF, workspace
+from folio.sinks.layout import cluster_for_lookup
+from folio.sinks.publish import materialize
 from folio.sources.catalog import field_catalog as _field_catalog
 from folio.sources.catalog import library_catalog as _library_catalog
 from folio.sources.catalog import snake_case_columns as _snake_case_columns
@@ -321,9 +324,11 @@ def rebuild_state(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sync_step(spark: SparkSession, source: str) -> DataFrame:
-    """Incremental sync: newer complete pulls applied onto the mid-2024 state."""
+    """Incremental sync: newer complete pulls applied onto the mid-2024 state, and its views published."""
     ws = _ws(spark, source)
-    return ws.second_step.state.items.select(_stored_columns(ws))
+    state = ws.second_step.state
+    publish_views(state, ws.path("views/after-step"), parse_delimiter(VIEW_DELIMITER))
+    return state.items.select(_stored_columns(ws))
 
 
 def replace_collections(spark: SparkSession, source: str) -> DataFrame:
@@ -466,18 +471,11 @@ def activity(spark: SparkSession, source: str) -> DataFrame:
     return _activity_rows(spark, source, None).select(LIB, "synced", "action", "key", "version_from", "version_to")
 
 
-def _publish(ws, name: str, df: DataFrame) -> DataFrame:
-    """Write a view to the workspace, replacing an earlier copy, and read it back."""
-    path = ws.path(f"views/{name}")
-    df.write.mode("overwrite").parquet(path)
-    return ws.spark.read.parquet(path)
-
-
 def publish_history_view(spark: SparkSession, source: str) -> DataFrame:
     """The change-history view over the incremental sync's log."""
     ws = _ws(spark, source)
     state = ws.second_step.state
-    return _publish(ws, "history", V.history_view(state.history, state.history_keys, state.libraries))
+    return materialize(V.history_view(state.history, state.history_keys, state.libraries), ws.path("views/history"))
 
 
 # Views and their parts
@@ -552,22 +550,20 @@ def publish_items_view(spark: SparkSession, source: str) -> DataFrame:
     """Write the flattened item view and return it."""
     delimiter = parse_delimiter(VIEW_DELIMITER)
     ws = _ws(spark, source)
-    return _publish(ws, "items", _views(ws, ws.rebuild.state, delimiter)[0])
+    return materialize(_views(ws, ws.rebuild.state, delimiter)[0], ws.path("views/items"))
 
 
 def publish_bundled_view(spark: SparkSession, source: str) -> DataFrame:
     """Write the item view with automatic tags bundled and return it."""
     delimiter = parse_delimiter(VIEW_DELIMITER)
     ws = _ws(spark, source)
-    return _publish(ws, "items_bundled_autotags", _views(ws, ws.rebuild.state, delimiter)[1])
+    return materialize(_views(ws, ws.rebuild.state, delimiter)[1], ws.path("views/items_bundled_autotags"))
 
 
 def lookup_layout(spark: SparkSession, source: str) -> DataFrame:
     """Rewrite both item views clustered for lookups; report unknown columns."""
-    from folio.sinks.layout import cluster_for_lookup
-
     ws = _ws(spark, source)
-    items_view, bundled = _views(ws, ws.rebuild.state, parse_delimiter(VIEW_DELIMITER))
+    items_view, bundled = publish_items_view(spark, source), publish_bundled_view(spark, source)
     reports = [
         cluster_for_lookup(items_view, ws.path("lookup/items"), LOOKUP_COLUMNS, "items"),
         cluster_for_lookup(bundled, ws.path("lookup/items_bundled_autotags"), LOOKUP_COLUMNS, "items_bundled_autotags"),

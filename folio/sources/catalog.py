@@ -81,7 +81,3 @@ class FieldCatalog:
     def collect(field_list: DataFrame) -> FieldCatalog:
         rows = [(r["field"], r["column"], r["pos"]) for r in field_catalog(field_list).collect()]
         return FieldCatalog.from_rows(rows)
-
-
-def field_catalog_of(spark: SparkSession, field_list: DataFrame) -> FieldCatalog:
-    return FieldCatalog.collect(field_list)

@@ -57,7 +57,7 @@ PULLS = [
 ]
 
 
-def landed_from(spark, pulls, torn=(4,)) -> Landed:
+def landed_from(spark, pulls, torn=(4,), fields=FIELDS) -> Landed:
     marks, maps, logs, items, colls = [], [], [], [], []
     for lib, pull, version, landed, versions, deleted, bodies, collections in pulls:
         if landed is not None:
@@ -72,12 +72,12 @@ def landed_from(spark, pulls, torn=(4,)) -> Landed:
     return Landed(
         api_account=spark.createDataFrame(account, ACCOUNT_SCHEMA),
         group_list=spark.createDataFrame(groups, GROUP_SCHEMA),
-        field_list=spark.createDataFrame(list(enumerate(FIELDS)), FIELD_LIST_SCHEMA),
+        field_list=spark.createDataFrame(list(enumerate(fields)), FIELD_LIST_SCHEMA),
         pull_marks=spark.createDataFrame(marks, PULL_MARKS_SCHEMA),
         version_maps=spark.createDataFrame(maps, VERSION_MAPS_SCHEMA),
         deletion_logs=spark.createDataFrame(logs, DELETION_LOGS_SCHEMA),
         collection_records=spark.createDataFrame(colls, COLLECTION_RECORDS_SCHEMA),
-        item_records=spark.createDataFrame(items, item_records_schema(FIELDS)),
+        item_records=spark.createDataFrame(items, item_records_schema(fields)),
     )
 
 
