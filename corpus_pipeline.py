@@ -15,6 +15,10 @@ from folio.llm.queries import END_ID, GOOD, table, tokenizer_file
 from folio.session import cut, work_path
 
 
+#: Documents are near-duplicates from this percentage of common word shingles on.
+SIMILAR = 80
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train(docs, table(spark, sf_dir, "labels"))
@@ -25,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one document of each group of near-duplicates, and one of equal rows.
 
     Only the keys of dropped and repeated rows are joined to the texts."""
-    groups = neighbours.near_duplicates(docs).withColumn("own", F.when(F.col("n_shingles") == 0, F.col("text_hash")))
+    groups = neighbours.near_duplicates(docs, SIMILAR).withColumn("own", F.when(F.col("n_shingles") == 0, F.col("text_hash")))
     row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")
     counted = groups.groupBy("component_id", "own", "doc_id", "text_hash").agg(F.count("*").alias("n"))
     first = counted.groupBy("component_id", "own").agg(F.min(row).alias("first"))

@@ -4,8 +4,9 @@ One hash function orders the word shingles of a text; the sketch is the k smalle
 Texts with equal shingle sets are one class from the start. Then:
 
 1. Inverted lists. Each run of three neighbouring values of a sketch is a key. Two sets with a
-   similarity of 0.85 share at least one run but for a chance under one in a billion (with
-   fewer than k shingles, always), while a line that many documents share seldom gives them one.
+   similarity of 0.8 share at least one run but for a chance under one in ten million (0.85: in a
+   billion), while a line that many documents share seldom gives them one. With fewer than k
+   shingles they always share one; for that, the smallest sets also have runs of two.
 2. Within a list, union sketches estimate every pair's similarity. Pairs that may be similar put
    their classes into one family. Only a spanning forest leaves the task, never all pairs.
 3. Within a family, every pair is compared on full shingle sets; again a forest of the links
@@ -17,6 +18,7 @@ of ``TILE`` members at once, whatever a group's size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -31,8 +33,8 @@ from folio.session import cut
 SKETCH = 48
 RUN = 3
 TILE = 1024
-#: Pairs are compared in full from this estimate on: five standard errors under 0.85.
-MAYBE_SIMILAR = 0.6
+#: Sets of up to so many shingles can be similar without a common run of three: four of five, split in the middle.
+SMALL = 5
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -97,13 +99,19 @@ def shared(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def may_be_similar(low: list[np.ndarray]) -> np.ndarray:
-    """Pairs whose union sketches estimate ``MAYBE_SIMILAR`` or more. Up to the smaller of two sketches' last values, both sets are known in full."""
+def least_estimate(percent: int) -> float:
+    """Pairs are compared in full from this estimate on: five standard errors of a sketch under ``percent``."""
+    share = percent / 100
+    return share - 5 * math.sqrt(share * (1 - share) / SKETCH)
+
+
+def may_be_similar(low: list[np.ndarray], percent: int) -> np.ndarray:
+    """Pairs whose union sketches estimate ``least_estimate`` or more. Up to the smaller of two sketches' last values, both sets are known in full."""
     last = np.array([s[-1] if len(s) == SKETCH else np.iinfo(np.int64).max for s in low])
     upto = np.stack([np.searchsorted(s, last, "right") for s in low])  # [i, j]: values of i up to the last of j
     own = np.minimum(upto, np.diag(upto)[:, None])
     both = shared(low)
-    return both >= MAYBE_SIMILAR * (own + own.T - both)
+    return both >= least_estimate(percent) * (own + own.T - both)
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -143,18 +151,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, doc_id: s
 
     Rows are linked if their shingle sets have ``percent`` of their union in common; the component id is the
     smallest document id that links lead to. A text without words, or null, is linked with nothing and kept.
-    A null id counts as larger than all others. ``percent`` must be 85 or more."""
+    A null id counts as larger than all others. ``percent`` must be 80 or more."""
     rows = cut(sketches(docs, size, doc_id, text))
     filled = rows.where("n_shingles > 0")
     classes = cut(filled.groupBy("node", "check").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")).alias("first"), F.first("sketch").alias("sketch")))
 
-    runs = F.transform(F.sequence(F.lit(1), F.size("sketch") - RUN + 1), lambda i: F.xxhash64(F.slice("sketch", i, RUN)))
-    keys = classes.where(F.size("sketch") > RUN).select("node", F.explode(runs).alias("group"))
+    runs = lambda length: F.transform(F.sequence(F.lit(1), F.size("sketch") - length + 1), lambda i: F.xxhash64(F.slice("sketch", i, length)))
+    every = F.when(F.size("sketch") <= SMALL, F.concat(runs(RUN), runs(RUN - 1))).otherwise(runs(RUN))
+    keys = classes.where(F.size("sketch") > RUN).select("node", F.explode(every).alias("group"))
     # Many runs of near copies list the same classes; one of them is enough.
     lists = keys.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"), F.min("node").alias("least")).where("n > 1")
     lists = lists.groupBy("n", "all", "least").agg(F.min("group").alias("group")).select("group", "n")
     listed = keys.join(lists, "group").join(classes.select("node", "sketch"), "node")
-    families = connected_components(tiled_links(listed, F.col("n"), lambda t: may_be_similar([np.array(s) for s in t["sketch"].to_pylist()]), "sketch"))
+    families = connected_components(tiled_links(listed, F.col("n"), lambda t: may_be_similar([np.array(s) for s in t["sketch"].to_pylist()], percent), "sketch"))
     families = cut(families.select("node", F.col("component").alias("group")))
 
     sizes = families.groupBy("group").agg(F.count("*").alias("n"))

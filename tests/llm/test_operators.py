@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from folio.llm import language_model, leaks, mixing, neighbours, passages, pii, quality, secret_scan, tokens, vectors
 
 SCHEMA = "doc_id long, text string, source string, start string"
@@ -69,7 +70,8 @@ def test_repeated_passages_match_a_count_of_all_windows(docs, rows):
         assert sorted(found, key=key) == sorted(expected, key=key)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_all_pairs(docs, rows, percent):
     sets = []
     for r in rows:
         own = words(r[1], fold=True)
@@ -77,14 +79,25 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 group = [group[j] if g == group[i] else g for g in group]
     least = lambda i: min((r[0] for r, g in zip(rows, group, strict=True) if g == group[i] and r[0] is not None), default=None)
     expected = [(r[0], len(sets[i]), least(i)) for i, r in enumerate(rows)]
-    found = neighbours.near_duplicates(docs).select("doc_id", "n_shingles", "component_id").collect()
+    found = neighbours.near_duplicates(docs, percent).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
 
 
+def test_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark):
+    # Made-up words. Each short text has four shingles, and its copy one more; the long ones share 100 of 122.
+    texts = [" ".join(f"w{k}x{i}" for i in range(8)) for k in range(40)]
+    texts += [t + " end" for t in texts]
+    long = [f"long{i}" for i in range(115)]
+    texts += [" ".join(long), " ".join([*long[:104], *(f"new{i}" for i in range(11))])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert sorted(r.doc_id for r in kept) == [*range(40), 80]
+
+
 def test_language_model_counts_and_beats_words_alone(docs, rows):
     found = language_model.scores(docs).collect()
     assert len(found) == len(rows)
