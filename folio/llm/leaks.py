@@ -136,7 +136,7 @@ def find(items: Items, texts: list[str | None]) -> list[tuple[int, int, int, int
             best_of.setdefault((t, i), []).append((int(own.min()), int(own.max()), int(np.median(own))))
     for (t, i), bands in best_of.items():
         body, wanted, edits = codes[first[t] : first[t + 1]], items.texts[i], int(items.edits[i])
-        done = -1
+        done = -len(wanted) - edits - 1  # under every diagonal, also of an item whose beginning is missing
         for low_d, high_d, middle in sorted(bands):
             if low_d < done:
                 continue

@@ -239,6 +239,7 @@ def test_leaks_match_edit_distances(spark):
         for _ in range(draw.randint(0, 10)):
             own[draw.randrange(len(own))] = draw.choice(["z", "", "yy"])
         docs.append(text(80) + "".join(own).upper() + text(50))
+    docs += [item[3:] + text(50) for item in items]
     found = leaks.leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string"), spark.createDataFrame([*enumerate(items), (8, None), (9, "ab")], "item_id int, text string"))
     expected = {(d, i, n) for d, t in enumerate(docs) for i, item in enumerate(items) if (n := edit_distance_within(item, (t or "").lower())) <= len(item) * leaks.EDITS}
     assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == expected
