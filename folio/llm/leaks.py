@@ -4,6 +4,7 @@ An item of m characters that appears with at most e edits shares m + 1 - q(e + 1
 character q-grams with the text, all within e + 1 neighbouring diagonals (text place minus
 item place). So shared q-grams are counted in overlapping bands of diagonals, and only bands
 with that many are aligned, within the band. Nothing within the edit budget is missed.
+Items shorter than a q-gram have no edit budget and are looked up as they are.
 
 Upper case counts as lower case, and each ASCII white-space character as a blank.
 """
@@ -44,6 +45,7 @@ class Items(NamedTuple):
     place: np.ndarray
     window: int  # every leak has ``least`` shared q-grams within some ``window`` characters
     least: int
+    short: dict[int, dict[bytes, list[int]]]  # by length and characters, the items without a q-gram
 
 
 def characters(text: str) -> np.ndarray:
@@ -60,29 +62,41 @@ def q_grams(codes: np.ndarray) -> np.ndarray:
     return grams
 
 
+def short_grams(codes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` characters from each place on."""
+    grams = np.zeros(max(0, len(codes) - size + 1), np.uint64)
+    for k in range(size if len(grams) else 0):
+        grams = grams * np.uint64(BASE) + codes[k : k + len(grams)] + np.uint64(1)
+    return grams
+
+
 def slot(grams: np.ndarray) -> np.ndarray:
     return ((grams * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - SLOTS)).astype(np.int64)
 
 
 def prepare(rows: list[tuple[Any, str]]) -> Items | None:
-    """Items of at least eight characters, blanks around them aside; None if there are none."""
-    found = [(key, characters(text.strip())) for key, text in rows if text]
-    found = [(key, codes) for key, codes in found if len(codes) >= Q]
-    if not found:
+    """Items that aren't empty, blanks around them aside; None if there are none."""
+    every = [(key, characters(text.strip())) for key, text in rows if text and text.strip()]
+    if not every:
         return None
-    sizes = np.array([len(codes) for _, codes in found])
+    found = [(key, codes) for key, codes in every if len(codes) >= Q]
+    rest = [(key, codes) for key, codes in every if len(codes) < Q]
+    short: dict[int, dict[bytes, list[int]]] = {}
+    for k, (_, codes) in enumerate(rest, len(found)):
+        short.setdefault(len(codes), {}).setdefault(codes.tobytes(), []).append(k)
+    sizes = np.array([len(codes) for _, codes in found], np.int64)
     edits = np.floor(sizes * EDITS).astype(np.int64)
     needed = sizes + 1 - Q * (edits + 1)
-    grams = np.concatenate([q_grams(codes) for _, codes in found])
+    grams = np.concatenate([np.zeros(0, np.uint64), *(q_grams(codes) for _, codes in found)])
     order = np.argsort(grams, kind="stable")
     item = np.repeat(np.arange(len(found)), sizes - Q + 1)
-    place = np.concatenate([np.arange(n - Q + 1) for n in sizes])
+    place = np.concatenate([np.zeros(0, np.int64), *(np.arange(n - Q + 1) for n in sizes)])
     slots = np.zeros(1 << SLOTS, bool)
     slots[slot(grams)] = True
     # Half of a leak's characters hold half of its shared q-grams, so the shortest item's length serves all.
-    window = int((sizes + edits).min())
+    window = int(min(sizes + edits, default=Q))
     shares = [math.ceil(n / math.ceil((m + e) / window)) for n, m, e in zip(needed, sizes, edits, strict=True)]
-    return Items([k for k, _ in found], [c for _, c in found], edits, needed, slots, grams[order], item[order], place[order], window, max(1, min(shares)))
+    return Items([k for k, _ in found + rest], [c for _, c in found + rest], edits, needed, slots, grams[order], item[order], place[order], window, max(1, min(shares, default=1)), short)
 
 
 def aligned(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
@@ -102,12 +116,30 @@ def aligned(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[i
     return int(cost[best]), len(item) + low + best
 
 
+def find_short(items: Items, codes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """What ``find`` gives for the items without a q-gram. Text k has the ``codes`` from ``first[k]`` on."""
+    found, done = [], {}
+    for size, wanted in items.short.items():
+        names = np.concatenate([short_grams(np.frombuffer(name, np.uint32), size) for name in wanted])
+        at = np.flatnonzero(np.isin(short_grams(codes, size), names))
+        text = np.searchsorted(first, at, "right") - 1
+        inside = at + size <= first[text + 1]
+        for a, t in zip(at[inside].tolist(), text[inside].tolist(), strict=True):
+            for i in wanted.get(codes[a : a + size].tobytes(), ()):
+                if a >= done.get((t, i), 0):
+                    done[t, i] = a + size
+                    start = a - int(first[t])
+                    found.append((t, i, start, start + size, 0))
+    return found
+
+
 def find(items: Items, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
     """(text, item, start, end, edits) of each leak, in characters. Of overlapping finds of an item, the first stands."""
     codes = characters("".join(t or "" for t in texts))
     first = np.concatenate([[0], np.cumsum([len(t or "") for t in texts])]).astype(np.int64)
+    short = find_short(items, codes, first)
     if len(codes) < Q:
-        return []
+        return short
     grams = q_grams(codes)
     hit = items.slots[slot(grams)]
     upto = np.concatenate([[0], np.cumsum(hit)])
@@ -150,7 +182,7 @@ def find(items: Items, texts: list[str | None]) -> list[tuple[int, int, int, int
                 start = end - aligned(wanted[::-1], before, -edits, 2 * edits + 1)[1]
             found.append((t, i, start, end, cost))
             done = end
-    return found
+    return found + short
 
 
 def passes(benchmark: DataFrame, key: str, text: str) -> Iterator[Items]:
@@ -166,7 +198,7 @@ def passes(benchmark: DataFrame, key: str, text: str) -> Iterator[Items]:
 def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
     """A row for each benchmark item in a document: ``doc_id``, ``item_id``, ``start``, ``end`` (in characters) and ``edits``.
 
-    Null and empty texts have none, and items under eight characters aren't searched for."""
+    Null and empty texts have none. Items under eight characters are found where they stand unchanged."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema[item_id].dataType.simpleString()}, start int, end int, edits int"
 

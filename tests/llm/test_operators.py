@@ -240,9 +240,14 @@ def test_leaks_match_edit_distances(spark):
             own[draw.randrange(len(own))] = draw.choice(["z", "", "yy"])
         docs.append(text(80) + "".join(own).upper() + text(50))
     docs += [item[3:] + text(50) for item in items]
-    found = leaks.leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string"), spark.createDataFrame([*enumerate(items), (8, None), (9, "ab")], "item_id int, text string"))
+    docs += ["xAB", "a", "b", "zz"]
+    short = {8: None, 9: "ab", 10: " zz ", 11: " "}
+    found = leaks.leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string"), spark.createDataFrame([*enumerate(items), *short.items()], "item_id int, text string"))
     expected = {(d, i, n) for d, t in enumerate(docs) for i, item in enumerate(items) if (n := edit_distance_within(item, (t or "").lower())) <= len(item) * leaks.EDITS}
+    expected |= {(d, i, 0) for d, t in enumerate(docs) for i in (9, 10) if short[i].strip() in (t or "").lower()}
     assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == expected
+    only_short = leaks.prepare([(9, "ab")])
+    assert leaks.find(only_short, ["ABab", None, "a", "b", "one of the cabs"]) == [(0, 0, 0, 2, 0), (0, 0, 2, 4, 0), (4, 0, 12, 14, 0)]
 
 
 def test_nearest_vectors_recall_and_ties(spark):
