@@ -24,8 +24,6 @@ from folio.session import cut
 
 #: The hash of the end of a text, which also stands before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Weights are learned on the training texts of one block in so many.
-DELETED_BLOCKS = 8
 #: Bytes of a key, besides what its part says.
 WIDTH = 6
 STEPS_PER_DOUBLING = 4
@@ -160,11 +158,12 @@ def scores(docs: DataFrame, held_out_of: int = 5, held_out: int = 1, doc_id: str
         learned = np.repeat(~np.asarray(table["held_out"]), np.diff(tokens.first))
         word, context, pair = word[learned], context[learned], pair[learned]
         rounded = lambda n, of: np.where(n > 0, np.round(STEPS_PER_DOUBLING * np.log2(np.maximum(n, 1) / np.maximum(of, 1))), 1).astype(np.int64)
-        kinds, many = np.unique(np.stack([bucket_of(context), rounded(pair, context), rounded(word, total - 1)], axis=1), axis=0, return_counts=True)
-        return pa.table([*kinds.T, many], ["bucket", "pair", "word", "many"])
+        # One number for each kind of event: both steps are from -252 to 1.
+        kinds, many = np.unique((bucket_of(context) << 16) + (1 - rounded(pair, context) << 8) + 1 - rounded(word, total - 1), return_counts=True)
+        return pa.table([kinds >> 16, 1 - (kinds >> 8 & 255), 1 - (kinds & 255), many], ["bucket", "pair", "word", "many"])
 
-    deleted = lambda df: df.where(F.col("block") % DELETED_BLOCKS == 0).groupBy("block")
-    cells = deleted(texts).cogroup(deleted(answers)).applyInArrow(events, "bucket long, pair long, word long, many long")
+    found = answers.where("block is not null").select("part", "block", "word", "pair")
+    cells = texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(events, "bucket long, pair long, word long, many long")
     cells = cells.groupBy("bucket", "pair", "word").agg(F.sum("many")).toPandas().to_numpy(np.float64)
     # A positive step stands for an estimate of 0.
     cells[:, 1:3] = np.where(cells[:, 1:3] > 0, 0, 2.0 ** (cells[:, 1:3] / STEPS_PER_DOUBLING))
@@ -181,5 +180,4 @@ def scores(docs: DataFrame, held_out_of: int = 5, held_out: int = 1, doc_id: str
         return pa.table([table["doc_id"], table["held_out"], np.diff(tokens.first), per_text((word > 0).astype(np.int64)), np.full(table.num_rows, total), per_text(base), per_text(np.log10(chance))], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    found = answers.where("block is not null").select("part", "block", "word", "pair")
     return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

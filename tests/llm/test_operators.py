@@ -119,6 +119,11 @@ def test_language_model_counts_and_beats_words_alone(docs, rows):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_language_model_scores_do_not_depend_on_blocks(docs):
+    few, many = (sorted((r.score for r in language_model.scores(docs, blocks=n).collect())) for n in (2, 23))
+    assert few == pytest.approx(many, rel=1e-9)
+
+
 def test_mixture_weights_follow_the_evidence():
     cells = np.array([[1, 0.5, 0.001, 100.0], [5, 0.0, 0.2, 100.0]])
     weights = language_model.fit_weights(cells, 1e-6)
