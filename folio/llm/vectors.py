@@ -5,7 +5,9 @@ centroid, and a vector near a boundary also to the next ones, up to ``COPIES`` l
 centroids nearest to a vector are found by best-first steps over a graph that links each
 centroid to its neighbours. A query reads the lists whose centroids are at most ``reach``
 times as far as the nearest one; ``reach`` is the smallest that finds ``RECALL`` of the
-sample's true neighbours. It reads the nearest list first; from the others it takes only what
+sample's true neighbours. For a query that lies on its centroid or near it, a usual distance
+stands for that of the nearest; and if the nearest lists hold too few vectors, that of the
+list with which there are enough. So only a table with too few gives too few. It reads the nearest list first; from the others it takes only what
 is as near as the last of those finds. Lists are cut into chunks, so that a task sees at most
 ``CHUNK`` vectors and as many queries, also where a third of all vectors are alike.
 """
@@ -32,13 +34,16 @@ COPIES = 4
 BOUNDARY = 1.25
 DEGREE = 16
 CHUNK = 4096
-RECALL = 0.97
+RECALL = 0.98
+#: The share of the sample's vectors that are nearer to their centroid than the usual distance.
+NEARER = 0.5
 
 
 class Index(NamedTuple):
     centroids: np.ndarray  # unit vectors
     links: np.ndarray  # each centroid's neighbours in the graph
     reach: float
+    usual: float  # the least distance that ``reach`` is applied to
 
 
 def unit(x: np.ndarray) -> np.ndarray:
@@ -74,21 +79,22 @@ def fit(sample: np.ndarray, lists: int, neighbours: int, seed: int = 0) -> Index
         size = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(size > 1e-6, sums / np.maximum(size, 1e-6), centroids)
     links = np.argsort(-(centroids @ centroids.T), axis=1)[:, : DEGREE + 1]
-    index = Index(centroids, links, 1.0)
+    index = Index(centroids, links, 1.0, 0.0)
 
     queries = draw.choice(len(x), min(SAMPLE_QUERIES, len(x)), replace=False)
     near = sample[queries].astype(np.float64) @ sample.astype(np.float64).T
     near[np.arange(len(queries)), queries] = -np.inf
     true = np.argsort(-near, axis=1)[:, : min(neighbours, len(x) - 1)]
     away = np.sqrt(np.maximum(0, 2 - 2 * x[queries] @ centroids.T))
-    ratio = away / np.maximum(away.min(axis=1, keepdims=True), 1e-6)
+    usual = float(np.quantile(away.min(axis=1), NEARER))
+    ratio = away / np.maximum(away.min(axis=1, keepdims=True), max(usual, 1e-6))
     needed = []
     for row, found in enumerate(true):
         lists_of, distance = nearest_centroids(index, x[found], min(COPIES, len(centroids)))
         posted = distance <= BOUNDARY * distance[:, :1] + 1e-6
         needed.append(np.where(posted, ratio[row][lists_of], np.inf).min(axis=1))
     needed = np.concatenate(needed) if needed and true.size else np.ones(1)
-    return index._replace(reach=float(np.quantile(needed, RECALL)) * 1.001)
+    return index._replace(reach=max(1.0, float(np.quantile(needed, RECALL)) * 1.001), usual=usual)
 
 
 def usable(vector: Column) -> Column:
@@ -97,9 +103,24 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda v: v != 0)
 
 
-def posted(rows: DataFrame, index: Index, queries: bool) -> DataFrame:
-    """``rows`` (id, vector) once for each list: those a vector is stored in, or those a query reads. ``home`` marks the nearest."""
-    count, reach = (len(index.centroids), index.reach) if queries else (min(COPIES, len(index.centroids)), BOUNDARY)
+def ids_held(stored: DataFrame, index: Index) -> np.ndarray:
+    """How many ids each list holds, if every id counts in one list only."""
+    held = np.zeros(len(index.centroids), np.int64)
+    for at, n in stored.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").count().collect():
+        held[at] = n
+    return held
+
+
+def far_enough(index: Index, lists: np.ndarray, away: np.ndarray, held: np.ndarray, count: int) -> np.ndarray:
+    """How far each query reads, from all lists in order of distance: ``count`` ids and its own are always within."""
+    enough = np.cumsum(held[lists], axis=1) > count
+    last = np.where(enough.any(axis=1), enough.argmax(axis=1), lists.shape[1] - 1)
+    return index.reach * np.maximum(away[np.arange(len(away)), last], index.usual)[:, None]
+
+
+def posted(rows: DataFrame, index: Index, held: np.ndarray | None = None, wanted: int = 0) -> DataFrame:
+    """``rows`` (id, vector) once for each list they are stored in or, given what lists hold, for each that a query for ``wanted`` ids reads. ``home`` marks the nearest."""
+    count = min(COPIES, len(index.centroids)) if held is None else len(index.centroids)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +128,8 @@ def posted(rows: DataFrame, index: Index, queries: bool) -> DataFrame:
                 part = batch.slice(at, 256)
                 x = unit(np.stack([np.asarray(v, np.float32) for v in part["vector"].to_pylist()]))
                 lists, away = nearest_centroids(index, x, count)
-                row, k = np.nonzero(away <= reach * away[:, :1] + 1e-6)
+                limit = BOUNDARY * away[:, :1] if held is None else far_enough(index, lists, away, held, wanted)
+                row, k = np.nonzero(away <= limit + 1e-6)
                 columns = [pa.array(lists[row, k], pa.int32()), part["id"].take(pa.array(row)), part["vector"].take(pa.array(row)), pa.array(k == 0)]
                 yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector", "home"])
 
@@ -167,8 +189,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, vec_id: str =
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
     index = fit(np.stack(sample), min(MAX_LISTS, max(1, round(n / LIST_SIZE), min(16, n // 8))), count)
 
-    stored = cut(posted(rows.select("id", "vector"), index, False))
-    asked = cut(posted(rows.where("is_query").select("id", "vector"), index, True))
+    stored = cut(posted(rows.select("id", "vector"), index))
+    asked = cut(posted(rows.where("is_query").select("id", "vector"), index, ids_held(stored, index), count))
     near = cut(best(search(stored, asked.where("home").withColumn("least", F.lit(float("-inf"))), count), count))
     least = near.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == count, F.min("score")).alias("least"))
     others = asked.where("not home").join(least, "id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))

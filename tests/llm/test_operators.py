@@ -273,7 +273,19 @@ def test_nearest_vectors_recall_and_ties(spark):
         assert all(r.score == pytest.approx(data[q] @ data[r.vec_id]) for r in own)
         hits.append(len({r.vec_id for r in own} & set(true.tolist())) / 10)
     assert np.mean(hits) >= 0.9
-    assert [r.vec_id for r in sorted((r for r in found if r.query_id == 100), key=lambda r: r["rank"])] == list(range(101, 111))
+    near = np.round(data @ data[100], 9)  # a longer vector than the equal ones can be nearer than they are
+    true = [int(i) for i in np.lexsort((np.arange(600), -near)) if i != 100][:10]
+    assert set(range(101, 109)) < set(true)
+    assert [r.vec_id for r in sorted((r for r in found if r.query_id == 100), key=lambda r: r["rank"])] == true
+
+
+@pytest.mark.parametrize("size", [20, 300])
+def test_far_off_vectors_get_all_their_neighbours(spark, size):
+    data = np.random.default_rng(6).normal(size=(size, 6)) + [9, 0, 0, 0, 0, 0]
+    data[:3] = [-9, 1, 0, 0, 0, 0]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = vectors.nearest(table, table.vec_id < 5, 25).collect()
+    assert Counter(r.query_id for r in found) == dict.fromkeys(range(5), min(25, size - 1))
 
 
 def test_empty_tables_give_empty_results(spark):
