@@ -2,7 +2,7 @@
 
 Known forms are assignments to names like "password", access key ids and long hexadecimal
 strings. A battery of randomness tests adds strings of no known form. For each long run of
-letters, digits and ``+/_=-`` the encoding is inferred (hexadecimal, base 32 or base 64),
+letters, digits and ``+/_-``, padding included, the encoding is inferred (hexadecimal, base 32 or base 64),
 and three statistics say how far its characters are from independent uniform draws:
 
 - chi-squared over the encoding's alphabet,
@@ -30,7 +30,8 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-CODED = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: ``=`` belongs to a run only as padding at its end, so that the value after ``NAME=`` is a run of its own.
+CODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]++(?:=++(?![A-Za-z0-9+/_-]))?"
 
 #: Encodings, the narrowest first: what its strings look like, and its alphabet in order.
 ENCODINGS = {
@@ -129,7 +130,7 @@ def secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", share:
     patterns = dict(zip(KINDS, (ASSIGN, ACCESS, HEX, CODED), strict=True))
     spans = matches.select("doc_id", *[placed(F.col("text"), F.col(k), patterns[k]).alias(k) for k in KINDS])
     long_value = lambda s: F.length(F.regexp_extract(s["string"], ASSIGN, 2)) >= 12
-    mixed = lambda s: s["string"].rlike("[0-9]") & s["string"].rlike("[A-Za-z]") & s["string"].rlike(ENCODINGS["base64"][0])
+    mixed = lambda s: (F.length(s["string"]) >= 20) & s["string"].rlike("[0-9]") & s["string"].rlike("[A-Za-z]") & s["string"].rlike(ENCODINGS["base64"][0])
     known = F.concat(*[F.transform(F.filter(k, long_value) if k == "assign" else F.col(k), as_kind(n)) for n, k in enumerate(KINDS[:3])])
     kept = cut(spans.select("doc_id", known.alias("known"), F.transform(F.filter("random", mixed), judged).alias("candidates")))
 

@@ -205,12 +205,14 @@ def test_secrets_by_form_and_by_randomness(spark):
     made_up = hashlib.sha512(b"made up").hexdigest()
     coded = "q7Zt0Xw9LrVb3NfKc8Yh2Js5Pd1Gm4TaQe6U"
     texts = [None, "", f"é password: '{made_up[:30]}'", "token=short", f"AKIA{'Q7' * 8}", f"see {coded} there", "version_1_version_1_version_1_version_1_version_1", "AKIA1"]
+    texts += [f"SETTING={coded}", f"http://x.example/?s={coded}&t=1", f"see {coded}== there"]
     found = secret_scan.secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).select("doc_id", secret_scan.joined("found").alias("spans")).collect()
     spans = {r.doc_id: r.spans for r in found}
     assert spans[2].startswith("assign:2:43,hex:13:43")
     assert spans[4].startswith("access:0:20")
     assert spans[5] == "random:4:40"
     assert [spans[i] for i in (0, 1, 3, 6, 7)] == [""] * 5
+    assert [spans[i] for i in (8, 9, 10)] == ["random:8:44", "random:20:56", "random:4:42"]
 
 
 def test_quality_on_held_out_documents(spark):
