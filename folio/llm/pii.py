@@ -34,6 +34,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/:@?#\x00-\x20]+:[^\s/@?#\x00-\x20]+(?=@)")
 ACCOUNT = re.compile(r"[\x20:=#.]{0,4}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+SHORTEST_ACCOUNT = 15
 
 Span = tuple[str, int, int]
 
@@ -57,6 +58,15 @@ def iban_valid(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def account_in(text: str) -> str | None:
+    """The longest valid account number that ``text`` begins with and that ends at a blank or with the text."""
+    while len(account := text.replace(" ", "")) >= SHORTEST_ACCOUNT:
+        if iban_valid(account):
+            return text
+        text = text.rpartition(" ")[0]
+    return None
+
+
 def only_digits(text: str) -> str:
     return "".join(DIGITS.findall(text))
 
@@ -101,8 +111,8 @@ def find_personal_data(text: str | None) -> list[Span]:
             if m := LOGIN.match(text, at + 1):
                 spans.append(("login", at + 1, m.end()))
         elif m := ACCOUNT.match(text, at + 1):
-            if iban_valid(m[1].replace(" ", "")):
-                spans.append(("iban", m.start(1), m.end(1)))
+            if account := account_in(m[1]):
+                spans.append(("iban", m.start(1), m.start(1) + len(account)))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -198,6 +198,9 @@ def test_personal_data_matches_plain_patterns():
         expected = {(k, m.start(), m.end()) for k, (p, ok) in plain.items() for m in re.finditer(p, text) if ok(m[0])}
         assert {s for s in pii.find_personal_data(text) if s[0] in plain} == expected
     assert pii.find_personal_data("IBAN GB82 WEST 1234 5698 7654 32") == [("iban", 5, 32)]
+    for after in (" BIC WESTGB22 NOW", " 100 EUR", " Please"):  # made up, as the number is
+        assert ("iban", 5, 32) in pii.find_personal_data("IBAN GB82 WEST 1234 5698 7654 32" + after)
+    assert pii.find_personal_data("IBAN GB82 WEST 1234 5698 7654 33 BIC") == []
     assert pii.find_personal_data(None) == []
 
 
