@@ -28,6 +28,8 @@ EDITS = 0.06
 #: Characters of benchmark items that are searched for in one pass over the documents.
 PASS_CHARACTERS = 8_000_000
 SLOTS = 22
+#: Bytes of text that are searched at once. The search takes about 60 times as much memory.
+SEARCHED_BYTES = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
 #: By code point, its lower case if that is one character, and a blank for white space.
@@ -205,7 +207,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id
     def searched(items: Items) -> DataFrame:
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, most=SEARCHED_BYTES):
                     found = find(items, part["text"].to_pylist())
                     yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array([f[0] for f in found], pa.int64())), pa.array([items.keys[f[1]] for f in found], key_type), *(pa.array([f[k] for f in found], pa.int32()) for k in (2, 3, 4))], ["doc_id", "item_id", "start", "end", "edits"])
 
@@ -226,7 +228,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id
     def cleaned(rows: DataFrame, items: Items) -> DataFrame:
         def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, text):
+                for part in slices(batch, text, SEARCHED_BYTES):
                     keep = np.ones(part.num_rows, bool)
                     keep[[f[0] for f in find(items, part[text].to_pylist())]] = False
                     yield part.filter(pa.array(keep))

@@ -32,14 +32,14 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in order, in parts of at most ``SLICE_BYTES`` of text (or one row)."""
+def slices(batch: pa.RecordBatch | pa.Table, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in parts of at most ``most`` bytes of text (or one row)."""
     batches = batch.to_batches() if isinstance(batch, pa.Table) else [batch]
     for part in batches:
         at = np.concatenate([[0], np.cumsum(_lengths(part.column(column)))])
         row = 0
         while row < part.num_rows:
-            stop = max(row + 1, int(np.searchsorted(at, at[row] + SLICE_BYTES, "right")) - 1)
+            stop = max(row + 1, int(np.searchsorted(at, at[row] + most, "right")) - 1)
             yield part.slice(row, stop - row)
             row = stop
 
