@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import language_model, leaks, mixing, neighbours, passages, pii, quality, secret_scan, tokens, vectors
+from folio.llm import divergence, exact_copies, language_model, leaks, mixing, neighbours, passages, pii, quality, secret_scan, tokens, vectors
 from folio.session import work_path
 
 #: The end id that is written after each document.
@@ -51,6 +51,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("found", lambda s: s["kind"] < 3)
     counts = [secret_scan.count_of(F.col("found"), n).alias(f"n_{kind}") for n, kind in enumerate(secret_scan.KINDS)]
     return rows.select("doc_id", *counts, F.sha2(secret_scan.joined(known), 256).alias("base_sha256"), secret_scan.joined(F.col("found")).alias("spans"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words that remain of every document without passages of 35 words that occur elsewhere."""
     rows = passages.without_repeats(table(spark, folder, "documents"), size=35)
@@ -83,3 +85,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of four fifths of them."""
     return language_model.scores(table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources of its language."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, up to white space, and the one that is kept of each."""
+    return exact_copies.exact_copies(table(spark, folder, "documents"))
