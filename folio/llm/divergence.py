@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from folio.llm.words import slices, text_bytes
 from folio.session import cut
 
-#: Bytes of text whose terms are counted at a time.
-COUNTED_BYTES = 16 << 20
 #: Terms in a block, and in one matrix of indicator columns; indicator columns multiplied at a time.
 BLOCK, TERMS, COLUMNS = 4096, 64, 2048
 #: Shares are whole numbers out of this.
@@ -38,7 +36,7 @@ FOLDED = np.where(LETTER, np.where(np.arange(256) < 128, np.arange(256) | 32, np
 def tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Terms of ``text`` by ``lang`` and ``source``: how often each occurs, and in how many documents, in some of the rows."""
     for batch in batches:
-        for rows in slices(batch, most=COUNTED_BYTES):
+        for rows in slices(batch):
             data, at = text_bytes(rows["text"])
             folded = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(FOLDED[data]))
             lists = pc.ascii_split_whitespace(folded)
@@ -96,10 +94,11 @@ def joint_prices(counts: np.ndarray, totals: list[int], terms: int) -> np.ndarra
 def price_block(sources: pa.Table, terms: pa.Table) -> pa.Table:
     """``lang``, ``source``, ``item`` and ``value`` of each two sources over one block of terms."""
     names = sources["source"].combine_chunks()
-    encoded = terms["term"].combine_chunks().dictionary_encode()
     totals = sources["total"].to_pylist()
-    counts = np.zeros((len(encoded.dictionary), len(names)), np.int64)
-    counts[encoded.indices.to_numpy(), pc.index_in(terms["source"].combine_chunks(), names).to_numpy()] = terms["count"].to_numpy()
+    used = terms["used"].combine_chunks()
+    counts = np.zeros((len(used), len(names)), np.int64)
+    source, count = used.flatten().flatten()
+    counts[np.repeat(np.arange(len(used)), pc.list_value_length(used).to_numpy(zero_copy_only=False)), pc.index_in(source, names).to_numpy()] = count.to_numpy()
     counts = counts[np.argsort(counts.sum(axis=1), kind="stable")]  # rare terms share their counts, so they need few columns
     prices = np.zeros((len(names),) * 2, np.int64)
     for low in range(0, len(counts), TERMS):
@@ -122,16 +121,18 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, most_terms: int
     blank = lambda name, to: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(to)
     docs = docs.select(blank(text, "text"), blank(lang, "lang"), blank(source, "source"))
     counts = docs.mapInArrow(tallies, "lang string, source string, term string, count long, documents long")
-    counts = cut(counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
-    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("all")).where(F.col("documents") >= least_documents)
-    counts = cut(counts.drop("documents").join(kept.drop("documents"), ["lang", "term"]))
+    counts = counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    terms = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("all"), F.collect_list(F.struct("source", "count")).alias("used"))
+    terms = cut(terms.where(F.col("documents") >= least_documents).drop("documents"))
+    counts = terms.select("lang", "term", "all", F.inline("used"))
 
     own = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    whole = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("count").alias("lang_total"))
+    whole = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("lang_total"))
     groups = docs.select("lang", "source").distinct().join(own, ["lang", "source"], "left").join(whole, "lang", "left").na.fill(0)
     groups = cut(groups.withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("terms") / BLOCK)).cast("int")))
 
-    blocked = counts.join(groups.select("lang", "blocks").distinct(), "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int")).drop("blocks")
+    blocks = groups.select("lang", "blocks").distinct()
+    blocked = terms.join(blocks, "lang").select("lang", "used", F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block"))
     everywhere = groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     prices = everywhere.groupBy("lang", "block").cogroup(blocked.groupBy("lang", "block")).applyInArrow(price_block, "lang string, source string, item string, value long")
     pairs = prices.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))

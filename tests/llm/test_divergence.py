@@ -48,9 +48,9 @@ def plain(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("sizes", [(16 << 20, 4096, 64, 2048), (1000, 20, 8, 5)])
+@pytest.mark.parametrize("sizes", [(4096, 64, 2048), (20, 8, 5)])
 def test_prices_match_plain_counting(spark, monkeypatch, sizes):
-    for name, size in zip(["COUNTED_BYTES", "BLOCK", "TERMS", "COLUMNS"], sizes):
+    for name, size in zip(["BLOCK", "TERMS", "COLUMNS"], sizes):
         monkeypatch.setattr(divergence, name, size)
     found = divergence.source_divergence(spark.createDataFrame(rows(), SCHEMA).repartition(3))
     assert sorted(map(tuple, found.collect())) == plain(rows())
