@@ -15,8 +15,6 @@ of pairs.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +36,10 @@ def near_duplicates(live: DataFrame, threshold: float = 0.8, min_words: int = 4)
     ``(prefix_a, key_a, prefix_b, key_b, jaccard)`` with ``(prefix_a, key_a)``
     ordered before ``(prefix_b, key_b)``.
     """
-    items = title_word_sets(live, min_words)
-    members = cut(items.withColumn("set_id", F.xxhash64(F.array_join("words", "\u0001"))).withColumn("n", F.size("words")))
-    sets = members.select("set_id", "words", "n").dropDuplicates(["set_id"])
+    members = cut(title_word_sets(live, min_words))
+    # A set of words is named by its smallest item.
+    sets = cut(members.groupBy("words").agg(F.min(F.struct(LIB, "key")).alias("set_id")).withColumn("n", F.size("words")))
+    members = members.join(sets.select("words", "set_id"), "words")
 
     # Global word order: rarest first (document frequency over distinct sets).
     occurrences = sets.select("set_id", F.explode("words").alias("word"))
@@ -50,12 +49,15 @@ def near_duplicates(live: DataFrame, threshold: float = 0.8, min_words: int = 4)
     # Prefix length for the threshold: |s| - ceil(t * |s|) + 1 (computed in SQL).
     need = F.ceil(F.lit(threshold) * F.size("ordered") - F.lit(1e-9))
     prefixes = ordered.select(
-        "set_id", F.explode(F.slice("ordered", 1, F.size("ordered") - need + 1)).alias("w")
-    ).select("set_id", F.col("w.word").alias("word"))
-
-    left = prefixes.select(F.col("set_id").alias("set_a"), "word")
-    right = prefixes.select(F.col("set_id").alias("set_b"), "word")
-    candidates = left.join(right, "word").where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+        "set_id", F.size("ordered").alias("n"), F.posexplode(F.slice("ordered", 1, F.size("ordered") - need + 1)).alias("at", "w")
+    )
+    # At the first word that two sets share, what is left of both must be long enough for the threshold.
+    left, right = [
+        prefixes.select(F.col("w.word").alias("word"), F.col("set_id").alias(f"set_{e}"), F.col("n").alias(f"n{e}"), (F.col("n") - F.col("at")).alias(f"left_{e}"))
+        for e in "ab"
+    ]
+    enough = F.least("left_a", "left_b") * (1 + threshold) >= threshold * (F.col("na") + F.col("nb")) - F.lit(1e-9)
+    candidates = left.join(right, "word").where((F.col("set_a") < F.col("set_b")) & enough).select("set_a", "set_b").distinct()
 
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), F.col("n").alias("na"))
     sb = sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), F.col("n").alias("nb"))
@@ -64,7 +66,6 @@ def near_duplicates(live: DataFrame, threshold: float = 0.8, min_words: int = 4)
     scored = (
         candidates.join(sa, "set_a")
         .join(sb, "set_b")
-        .where(F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb") - F.lit(1e-9))
         .select("set_a", "set_b", inter.alias("i"), union.alias("u"))
         .where(F.col("i") >= F.lit(threshold) * F.col("u") - F.lit(1e-9))
         .select("set_a", "set_b", (F.col("i") / F.col("u")).alias("jaccard"))
@@ -123,8 +124,3 @@ def duplicate_clusters(live: DataFrame, doi_normal, title_normal) -> DataFrame:
     return comps.join(sizes, ["cluster_prefix", "cluster_key"]).where(F.col("size") >= 2).select(
         LIB, "key", "cluster_prefix", "cluster_key", "size"
     )
-
-
-def prefix_length(size: int, threshold: float) -> int:
-    """Words of a set that must be indexed so that no pair above the threshold is missed."""
-    return size - math.ceil(threshold * size - 1e-9) + 1

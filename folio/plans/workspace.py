@@ -15,10 +15,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators.changes import time_literal
+from folio.operators.changes import complete_pulls, pulls_above_cursor, time_literal
+from folio.operators.versions import item_versions
 from folio.plans import store
 from folio.plans.sync import State, StepResult, all_marked_libraries, sync
-from folio.session import work_path
+from folio.session import cut, work_path
+from folio.sinks.publish import materialize
 from folio.sources.catalog import FieldCatalog
 from folio.sources.landed import Landed, read_landed
 
@@ -63,6 +65,14 @@ class Workspace:
             "rebuild-all", sync(self.spark, self.landed, self.catalog, None, REBUILD_SYNCED, libraries=libs)
         )
 
+    @cached_property
+    def item_versions(self) -> DataFrame:
+        """Every version of the items of the libraries that the full load accepts."""
+        accepted = self.rebuild.state.libraries.select("user_or_group_prefix")
+        pulls = complete_pulls(self.landed.pull_marks).join(accepted, "user_or_group_prefix", "left_semi")
+        versions = item_versions(cut(pulls_above_cursor(pulls, None)), self.landed, self.catalog)
+        return materialize(versions, self.path("item-versions"))
+
     @cached_property
     def early_marks(self) -> DataFrame:
         return self.landed.pull_marks.where(F.col("landed_at") < time_literal(STEP_CUTOFF))

@@ -131,9 +131,3 @@ def test_duplicate_clusters_link_by_doi_or_title(spark):
         ("/g/2", "C", "/g/1", "A", 4),
         ("/g/3", "D", "/g/1", "A", 4),
     ]
-
-
-def test_prefix_length():
-    assert dedup.prefix_length(5, 0.8) == 2
-    assert dedup.prefix_length(4, 0.8) == 1
-    assert dedup.prefix_length(10, 0.5) == 6
