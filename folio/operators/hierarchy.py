@@ -128,31 +128,81 @@ def collection_closure(collections: DataFrame) -> DataFrame:
     return ancestor_closure(collections.select(LIB, "key", F.col("parent_collection").alias("parent")))
 
 
-def item_closure(items: DataFrame) -> DataFrame:
-    return ancestor_closure(items.select(LIB, "key", F.col("parent_item").alias("parent")))
+def _links(rows: DataFrame) -> DataFrame:
+    """``(lib, key, up)``: rows with a parent among ``rows``."""
+    known = rows.select(LIB, F.col("key").alias("up"))
+    return rows.select(LIB, "key", F.col("parent_item").alias("up")).join(known, [LIB, "up"], "left_semi").select(LIB, "key", "up")
+
+
+def _above(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` under the name ``up``, to be joined to those that point at them."""
+    return rows.select(LIB, F.col("key").alias("up"), *[F.col(c).alias(f"up_{c}") for c in columns])
 
 
 def trash_fixpoint(rows: DataFrame) -> DataFrame:
     """Trash cascade to a fixpoint: trashed when any ancestor row is.
 
-    ``rows`` has ``(lib, key, parent_item, deleted)``; returns it with
-    ``deleted`` set where the row or any row up its parent chain is trashed.
+    ``rows`` has ``(lib, key, parent_item, deleted)``; returns it with ``deleted`` set where the row or any row up its
+    parent chain is trashed. Each round looks twice as far up, so a chain of n rows takes about log2(n) rounds,
+    and every round's table has one narrow row per row.
     """
-    closure = item_closure(rows)
-    trashed = rows.where("deleted").select(LIB, F.col("key").alias("anc"))
-    inherited = closure.join(trashed, [LIB, "anc"], "left_semi").select(LIB, F.col("node").alias("key")).distinct()
-    return (
-        rows.join(inherited.withColumn("inherited", F.lit(True)), [LIB, "key"], "left")
-        .withColumn("deleted", F.col("deleted") | F.coalesce("inherited", F.lit(False)))
-        .drop("inherited")
-    )
+    links = _links(rows)
+    state = cut(rows.select(LIB, "key", "deleted").join(links, [LIB, "key"], "left").withColumn("found", F.lit(False)))
+    while True:
+        seen = state.join(_above(state, "up", "deleted"), [LIB, "up"], "left")
+        found = ~F.col("deleted") & F.coalesce("up_deleted", F.lit(False))
+        state = cut(seen.select(LIB, "key", F.col("up_up").alias("up"), (F.col("deleted") | found).alias("deleted"), found.alias("found")))
+        # Chains have no gaps: if no row found trash at this distance, none will farther up.
+        if state.where("found").isEmpty():
+            break
+    return rows.drop("deleted").join(state.select(LIB, "key", "deleted"), [LIB, "key"]).select(rows.columns)
+
+
+def rows_on_cycles(links: DataFrame) -> DataFrame:
+    """``(lib, key)`` of rows that lead back to themselves, from ``(lib, key, up)``.
+
+    Only they are still reached after any number of steps up. The number is doubled until no row drops out.
+    """
+    before = -1
+    while True:
+        reached = links.select(LIB, F.col("up").alias("key")).distinct()
+        now = reached.count()
+        if now in (0, before):
+            return reached
+        before = now
+        links = cut(links.join(_above(links, "up"), [LIB, "up"]).select(LIB, "key", F.col("up_up").alias("up")))
+
+
+def _tree_sizes(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``(lib, key, size, depth)``: rows in each row's tree, itself included, and links to the lowest one.
+
+    After a round, sizes cover twice as many levels: a row's own, and those of the rows just below them.
+    """
+    state = rows.select(LIB, "key").join(links, [LIB, "key"], "left")
+    state = cut(state.select(LIB, "key", "up", F.lit(1).cast("long").alias("size"), F.lit(0).alias("depth")))
+    levels = 1
+    while not state.where("up is not null").isEmpty():
+        below = state.where("up is not null").groupBy(LIB, F.col("up").alias("key")).agg(F.sum("size").alias("more"), F.max("depth").alias("deeper"))
+        grown = state.join(_above(state, "up"), [LIB, "up"], "left").join(below, [LIB, "key"], "left")
+        size, depth = F.col("size") + F.coalesce("more", F.lit(0)), F.greatest("depth", F.col("deeper") + levels)
+        state = cut(grown.select(LIB, "key", F.col("up_up").alias("up"), size.alias("size"), depth.alias("depth")))
+        levels *= 2
+    return state.drop("up")
 
 
 def item_descendants(items: DataFrame) -> DataFrame:
-    """``(lib, key, descendants, depth)`` for rows with at least one descendant."""
-    closure = item_closure(items)
+    """``(lib, key, descendants, depth)`` for rows with at least one descendant.
+
+    Rows on a cycle are below each other. They are counted apart: the trees below each are added up around the cycle.
+    """
+    links = cut(_links(items))
+    cycles = cut(rows_on_cycles(links))
+    trees = _tree_sizes(items, links.join(cycles, [LIB, "key"], "left_anti"))
+    around = ancestor_closure(links.join(cycles, [LIB, "key"], "left_semi").withColumnRenamed("up", "parent"))
+    joined = around.join(trees, (around["node"] == trees["key"]) & (around[LIB] == trees[LIB])).select(around[LIB], F.col("anc").alias("key"), "size", (F.col("depth") + F.col("dist")).alias("depth"))
     return (
-        closure.groupBy(LIB, F.col("anc").alias("key"))
-        .agg(F.count_distinct("node").alias("descendants"), F.max("dist").cast("int").alias("depth"))
-        .select(LIB, "key", F.col("descendants").cast("bigint"), "depth")
+        trees.unionByName(joined)
+        .groupBy(LIB, "key")
+        .agg((F.sum("size") - 1).alias("descendants"), F.max("depth").cast("int").alias("depth"))
+        .where("descendants > 0")
     )

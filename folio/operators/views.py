@@ -82,7 +82,7 @@ def explode_automatic_tags(items: DataFrame) -> DataFrame:
     )
 
 
-def _view_base(items: DataFrame, collections: DataFrame, libraries: DataFrame, paths: DataFrame) -> DataFrame:
+def view_base(items: DataFrame, collections: DataFrame, libraries: DataFrame, paths: DataFrame) -> DataFrame:
     """Live items joined with library name, notes and collection rows."""
     live = live_items(items)
     notes = aggregate_notes(items)
@@ -92,24 +92,17 @@ def _view_base(items: DataFrame, collections: DataFrame, libraries: DataFrame, p
     return join_notes(join_library(live, libraries), notes).join(members, [LIB, "key"])
 
 
-def _catalogue_tail(items: DataFrame) -> list[str]:
+def _catalogue_tail(base: DataFrame) -> list[str]:
     fixed = {LIB, "key", "parent_item", "deleted", "item_type", "creators", "collections", "tags", "automatic_tags", "extra", "pull_id", "url_source"}
-    return [c for c in items.columns if c not in fixed]
-
-
-def items_view(
-    items: DataFrame,
-    collections: DataFrame,
-    libraries: DataFrame,
-    paths: DataFrame,
-    delimiter: str = ", ",
-    with_key: bool = False,
-) -> DataFrame:
-    """One row per live item x existing collection x manual tag x automatic tag."""
-    base = _view_base(items, collections, libraries, paths)
-    tail = _catalogue_tail(items)
+    return [c for c in base.columns if c not in fixed | {"name", "notes", "collection", "parent_collections"}]
+
+
+def items_view(base: DataFrame, delimiter: str = ", ", with_key: bool = False) -> DataFrame:
+    """One row per live item x existing collection x manual tag x automatic tag, from ``view_base``."""
+    tail = _catalogue_tail(base)
     ident = [LIB, "key", "item_type"] if with_key else [LIB]
-    return base.select(
+    before, after = [*ident, "name", "creators", "collection", "parent_collections", "tag"], ["all_automatic_tags", "notes", "extra", *tail]
+    tagged = base.select(
         *ident,
         "name",
         F.array_join("creators", ", ").alias("creators"),
@@ -121,32 +114,12 @@ def items_view(
         "notes",
         mask_extra("extra").alias("extra"),
         *tail,
-    ).select(
-        *ident,
-        "name",
-        "creators",
-        "collection",
-        "parent_collections",
-        "tag",
-        F.explode_outer("automatic_tags").alias("automatic_tag"),
-        "all_automatic_tags",
-        "notes",
-        "extra",
-        *tail,
     )
+    return tagged.select(*before, F.explode_outer("automatic_tags").alias("automatic_tag"), *after)
 
 
-def bundled_view(
-    items: DataFrame,
-    collections: DataFrame,
-    libraries: DataFrame,
-    paths: DataFrame,
-    delimiter: str = ", ",
-    with_key: bool = False,
-) -> DataFrame:
-    """One row per live item x existing collection x manual tag; automatic tags joined."""
-    base = _view_base(items, collections, libraries, paths)
-    tail = _catalogue_tail(items)
+def bundled_view(base: DataFrame, delimiter: str = ", ", with_key: bool = False) -> DataFrame:
+    """One row per live item x existing collection x manual tag, automatic tags joined, from ``view_base``."""
     ident = [LIB, "key", "item_type"] if with_key else [LIB]
     return base.select(
         *ident,
@@ -158,7 +131,7 @@ def bundled_view(
         F.array_join("automatic_tags", delimiter).alias("automatic_tag"),
         "notes",
         mask_extra("extra").alias("extra"),
-        *tail,
+        *_catalogue_tail(base),
     )
 
 

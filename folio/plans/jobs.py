@@ -363,11 +363,8 @@ def history_entries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _views(ws, state: State, delimiter: str = ", ", with_key: bool = False):
-    paths = _paths(ws, state)
-    return (
-        V.items_view(state.items, state.collections, state.libraries, paths, delimiter, with_key),
-        V.bundled_view(state.items, state.collections, state.libraries, paths, delimiter, with_key),
-    )
+    base = V.view_base(state.items, state.collections, state.libraries, _paths(ws, state))
+    return V.items_view(base, delimiter, with_key), V.bundled_view(base, delimiter, with_key)
 
 
 def sync_report(spark: SparkSession, source: str) -> DataFrame:

@@ -121,7 +121,8 @@ class StepResult:
     ``candidate`` holds the narrow rows of every library before rejection,
     with ``own_deleted`` and the cascaded ``deleted``; ``orphans`` and
     ``violations`` are checked on it; ``rejected`` is ``(lib, reason, count)``
-    and ``skipped`` the changed keys left out by a limit.
+    and ``skipped`` the changed keys left out by a limit. ``changed`` is false if
+    the new state is the prior one.
     """
 
     state: State
@@ -131,6 +132,7 @@ class StepResult:
     rejected: DataFrame
     skipped: DataFrame
     applied: DataFrame
+    changed: bool = True
 
 
 def accessible_libraries(landed: Landed) -> DataFrame:
@@ -143,6 +145,15 @@ def all_marked_libraries(landed: Landed) -> DataFrame:
     return libs.join(accessible_libraries(landed), LIB, "left").select(LIB, "name")
 
 
+def with_catalogue(items: DataFrame, catalog: FieldCatalog) -> DataFrame:
+    """Stored items with the columns of ``catalog``: new ones are null, and those of fields it no longer has stay."""
+    fields = items_schema(catalog).fields
+    gained = {f.name: F.lit(None).cast(f.dataType) for f in fields if f.name not in items.columns}
+    known = [f.name for f in fields if f.name not in PROVENANCE]
+    former = [c for c in items.columns if c not in known and c not in PROVENANCE]
+    return items.withColumns(gained).select(*known, *former, *PROVENANCE)
+
+
 def purge(state: State, libraries: DataFrame) -> State:
     """Keep only rows of the given libraries, in all tables together."""
     keep = libraries.select(LIB).distinct()
@@ -202,7 +213,9 @@ def sync(
     rebuild = prior is None
     if prior is None:
         prior = empty_state(spark, catalog)
+    stored = prior
     prior = purge(prior, libraries)
+    prior = replace(prior, items=with_catalogue(prior.items, catalog))
 
     synced_lit = C.time_literal(synced)
 
@@ -212,13 +225,15 @@ def sync(
     applied = cut(C.pulls_above_cursor(pulls, cursors))
     unordered = pulls.where(F.col("version").isNull()).select(LIB, "pull_id")
     if not rebuild and applied.isEmpty() and unordered.isEmpty():
-        return _unchanged(spark, prior, applied)
+        return _unchanged(spark, stored, prior, applied)
     changed_libs = applied.select(LIB).distinct()
 
     # Torn pulls among those this step would read, including pulls whose
     # version is not a number and so can never be ordered. The library is
     # the completion mark's: a stray page may name another.
     considered = applied.select(LIB, "pull_id").unionByName(unordered)
+    if not rebuild:
+        landed = landed.of_pulls(considered)
     pages = (landed.pull_marks, landed.version_maps, landed.deletion_logs, landed.collection_records, landed.item_records)
     torn = (
         torn_pulls(*(t.join(considered.select("pull_id"), "pull_id", "left_semi") for t in pages))
@@ -292,7 +307,7 @@ def sync(
     if not rebuild and accepted_libs.isEmpty():
         # Every changed library is rejected: nothing is committed, the
         # cascade included, and the findings are reported.
-        return replace(_unchanged(spark, prior, applied), orphans=found_orphans, violations=violations, rejected=rejected)
+        return replace(_unchanged(spark, stored, prior, applied), orphans=found_orphans, violations=violations, rejected=rejected)
 
     # 6. Trash cascade over every stored row of libraries that are not rejected.
     cascaded = cascade(candidate, hops)
@@ -324,9 +339,7 @@ def sync(
         .withColumn("deleted", F.col("_final"))
         .select(columns)
     )
-    # Fields that the catalogue gained since are null in rows stored before.
-    gained = {f.name: F.lit(None).cast(f.dataType) for f in new_items.schema if f.name not in prior_kept.columns}
-    items = prior_kept.withColumns(gained).select(columns).unionByName(new_items)
+    items = prior_kept.unionByName(new_items, allowMissingColumns=True)
 
     # 7. Collections, cursors and history of accepted changed libraries.
     accepted_pulls = applied.join(accepted_libs, LIB, "left_semi")
@@ -366,8 +379,9 @@ def sync(
     )
 
 
-def _unchanged(spark: SparkSession, prior: State, applied: DataFrame) -> StepResult:
-    """A step with nothing to apply: state stays as it is and nothing is logged."""
+def _unchanged(spark: SparkSession, stored: State, prior: State, applied: DataFrame) -> StepResult:
+    """A step with nothing to apply: nothing is logged, and state changes only by revoked libraries and new columns."""
+    revoked = stored.libraries.join(prior.libraries.select(LIB), LIB, "left_anti")
     narrow = prior.items.select(
         LIB, "key", "parent_item", "item_type", F.col("deleted").alias("own_deleted"), "deleted"
     )
@@ -380,4 +394,5 @@ def _unchanged(spark: SparkSession, prior: State, applied: DataFrame) -> StepRes
         rejected=spark.createDataFrame([], f"{LIB} string, reason string, count bigint"),
         skipped=spark.createDataFrame([], f"{LIB} string, skipped bigint"),
         applied=applied,
+        changed=stored.items.columns != prior.items.columns or not revoked.isEmpty(),
     )

@@ -10,7 +10,7 @@ lacks must read as null rather than change the schema.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,16 +163,19 @@ class Landed:
 
     def with_marks(self, marks: DataFrame) -> Landed:
         """The same pages with another set of completion marks."""
-        return Landed(
-            self.api_account,
-            self.group_list,
-            self.field_list,
-            marks,
-            self.version_maps,
-            self.deletion_logs,
-            self.collection_records,
-            self.item_records,
-        )
+        return replace(self, pull_marks=marks)
+
+    def of_pulls(self, pulls: DataFrame, most: int = 1000) -> Landed:
+        """Marks and pages of ``pulls`` only, wherever that can be told from the scan.
+
+        Up to ``most`` ids go into the scans as literals, and the range of ids if there are more, so
+        Parquet skips files and row groups without them. Other pulls within the range stay.
+        """
+        found = pulls.agg(F.min("pull_id").alias("low"), F.max("pull_id").alias("high")).first()
+        ids = [row.pull_id for row in pulls.select("pull_id").distinct().limit(most + 1).collect()]
+        wanted = F.col("pull_id").isin(ids) if len(ids) <= most else F.col("pull_id").between(found.low, found.high)
+        paged = ("pull_marks", "version_maps", "deletion_logs", "collection_records", "item_records")
+        return replace(self, **{name: getattr(self, name).where(wanted) for name in paged})
 
 
 # Formats landed tables may be written in; the file or folder is ``<table>.<format>``.

@@ -116,24 +116,25 @@ def pull_rate_windows(
     lateness: str = "2 hours",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Completed pulls per library in event-time windows of ``landed_at``.
+    """``(lib, window_start, window_end, pulls)``: completed pulls per library in event-time windows of ``landed_at``.
 
-    Marks later than the watermark (``lateness`` behind the newest mark of
-    earlier micro-batches, as Spark judges late rows) are dropped, repeated
-    marks are counted once within the watermark, and a window is written once
-    the watermark has passed its end (append mode).
+    Windows are reported as soon as they have a pull, the newest ones too. Each micro-batch writes the windows
+    that it changed to its own folder under ``output``, and the newest row of a window stands, so a batch that
+    runs again replaces what it wrote. Marks later than the watermark (``lateness`` behind the newest mark of
+    earlier micro-batches, as Spark judges late rows) are dropped, and repeated marks count once.
     """
     lib = "user_or_group_prefix"
-    # Watermarks need a zoned timestamp; landed_at is read in the session's zone.
+    # Watermarks need a zoned timestamp. In a session of its own, landed_at is read in UTC, which has no shifted hours.
+    utc = spark.newSession()
+    utc.conf.set("spark.sql.session.timeZone", "UTC")
     marks = (
-        read_marks_stream(spark, marks_path, max_files_per_trigger)
+        read_marks_stream(utc, marks_path, max_files_per_trigger)
         .withColumn("event_time", F.col("landed_at").cast("timestamp"))
         .withWatermark("event_time", lateness)
     )
     counts = (
-        marks.dropDuplicatesWithinWatermark(["pull_id"])
-        .groupBy(F.window("event_time", window).alias("w"), lib)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("pulls"))
+        marks.groupBy(F.window("event_time", window).alias("w"), lib)
+        .agg(F.size(F.collect_set("pull_id")).cast("bigint").alias("pulls"))
         .select(
             lib,
             F.col("w.start").cast("timestamp_ntz").alias("window_start"),
@@ -141,13 +142,18 @@ def pull_rate_windows(
             "pulls",
         )
     )
+
+    def replace_windows(changed: DataFrame, batch: int) -> None:
+        changed.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(f"{output}/changed-{batch:09d}")
+
     query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(replace_windows)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(counts.schema).parquet(output)
+    schema = counts.withColumn("batch", F.lit(0)).schema
+    written = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(output)
+    return written.groupBy(lib, "window_start", "window_end").agg(F.max_by("pulls", "batch").alias("pulls"))

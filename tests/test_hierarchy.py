@@ -86,6 +86,8 @@ def random_items(seed, n):
         rows.append(("/u/1", key, parent, rnd.random() < 0.1))
     # a three-row cycle with one trashed member, and a chain four deep
     rows += [("/u/1", "Y1", "Y3", False), ("/u/1", "Y2", "Y1", True), ("/u/1", "Y3", "Y2", False)]
+    rows += [("/u/1", "T1", "Y1", False), ("/u/1", "T2", "T1", False), ("/u/1", "T3", "Y1", False)]  # trees below the cycle
+    rows += [("/u/3", f"Q{i:03d}", f"Q{i - 1:03d}" if i else None, i == 3) for i in range(200)]
     rows += [("/u/2", "P0", None, True), ("/u/2", "P1", "P0", False), ("/u/2", "P2", "P1", False), ("/u/2", "P3", "P2", False)]
     return rows
 

@@ -94,8 +94,20 @@ def test_pull_rate_windows_drop_late_marks(spark):
     root = tempfile.mkdtemp(prefix="folio-rate-")
     out = pull_rate_windows(spark, folder, f"{root}/out", f"{root}/checkpoint", max_files_per_trigger=1)
     got = sorted((r[LIB], r.window_start.hour, r.window_end.hour, r.pulls) for r in out.collect())
-    # Windows are written once the watermark (16:30 - 2 h) has passed their end.
-    assert got == [("/g/1", 10, 11, 2), ("/g/1", 12, 13, 1), ("/g/1", 13, 14, 1), ("/g/2", 10, 11, 1)]
+    assert got == [("/g/1", 10, 11, 2), ("/g/1", 12, 13, 1), ("/g/1", 13, 14, 1), ("/g/2", 10, 11, 1), ("/g/2", 16, 17, 1)]
+
+
+def test_pull_rate_windows_add_up_to_all_complete_pulls(spark, odd_dir):
+    from folio.streaming import jobs as stream_jobs
+
+    pulls = workspace(spark, odd_dir).landed.pull_marks.select("pull_id").distinct().count()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # has hours that occur twice, or not at all
+    try:
+        windows = stream_jobs.pull_rate_windows(spark, odd_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # The table is one file, so no mark is behind an earlier batch.
+    assert sum(r.pulls for r in windows) == pulls
 
 
 def test_live_counts_and_history_streams_match_the_full_load(spark, small_dir):

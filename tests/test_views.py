@@ -52,7 +52,7 @@ def expected_rows(bundled: bool):
 
 
 def test_items_view_rows(spark):
-    view = V.items_view(*state(spark), delimiter=", ")
+    view = V.items_view(V.view_base(*state(spark)), delimiter=", ")
     cols = [LIB, "name", "creators", "collection", "parent_collections", "tag", "automatic_tag", "all_automatic_tags", "notes", "extra", "title"]
     assert view.columns[:10] == cols[:10]
     assert "key" not in view.columns and "item_type" not in view.columns
@@ -60,14 +60,14 @@ def test_items_view_rows(spark):
 
 
 def test_bundled_view_rows(spark):
-    view = V.bundled_view(*state(spark), delimiter=", ")
+    view = V.bundled_view(V.view_base(*state(spark)), delimiter=", ")
     cols = [LIB, "name", "creators", "collection", "parent_collections", "tag", "automatic_tag", "notes", "extra", "title"]
     assert view.columns[:9] == cols[:9]
     assert Counter(tuple(r) for r in view.select(cols).collect()) == expected_rows(bundled=True)
 
 
 def test_view_with_key(spark):
-    view = V.items_view(*state(spark), delimiter="\r\n", with_key=True)
+    view = V.items_view(V.view_base(*state(spark)), delimiter="\r\n", with_key=True)
     assert view.columns[:3] == [LIB, "key", "item_type"]
     assert {r.all_automatic_tags for r in view.where("key = 'A'").collect()} == {"x\r\ny"}
 
