@@ -71,7 +71,9 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float =
     total, n_sources = sources.agg(F.sum("source_size"), F.count("*")).first()
     level = water_level(sources, share * (total or 0), max_epochs)
     target = F.least(F.col("weight") * F.lit(level), F.col("source_size") * F.lit(float(max_epochs)))
-    sources = sources.withColumn("target", target).withColumn("whole", F.coalesce(F.floor(target / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))).withColumn("left", F.round("target") - F.col("whole") * F.col("source_size"))
+    wanted = F.round("target")
+    whole = F.coalesce(F.floor(wanted / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
+    sources = sources.withColumn("target", target).withColumn("whole", whole).withColumn("left", wanted - F.col("whole") * F.col("source_size"))
 
     def reached(rows: DataFrame, order: str, size: str, left: str) -> DataFrame:
         """Per source, the first row in ``order`` up to which more than ``left`` words stand; ``rest``: what of ``left`` remains before it."""
@@ -93,7 +95,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float =
 
 def repeated(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents of a mix: a row for each whole repetition, and one with the first words of a partial one."""
-    columns = [c for c in docs.columns if not c.startswith(OWN)]
+    columns = [c for c in docs.columns if c not in {OWN + name for name in ("size", "source_size", "target", "whole", "extra")}]
     size, extra = F.col(f"{OWN}size"), F.col(f"{OWN}extra")
     full = F.col(f"{OWN}whole") + F.when((extra == size) & (size > 0), 1).otherwise(0)
     partial = (extra > 0) & (extra < size)
