@@ -91,7 +91,7 @@ def find_personal_data(text: str | None) -> list[Span]:
             if at >= max(used["ip"], ip_failed):
                 if m := IP.match(text, at):
                     used["ip"] = m.end()
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+                    if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
                         spans.append(("ip", at, m.end()))
                 else:  # no later digit of this run can begin one either
                     ip_failed = DIGITS.match(text, at).end()
