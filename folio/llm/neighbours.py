@@ -7,34 +7,37 @@ Texts with equal shingle sets are one class from the start. Then:
    similarity of 0.8 share at least one run but for a chance under one in ten million (0.85: in a
    billion), while a line that many documents share seldom gives them one. With fewer than k
    shingles they always share one; for that, the smallest sets also have runs of two.
-2. Within a list, union sketches estimate every pair's similarity. Pairs that may be similar put
-   their classes into one family. Only a spanning forest leaves the task, never all pairs.
-3. Within a family, every pair is compared on full shingle sets; again a forest of the links
-   is kept, which joins exactly the documents that all links join.
+2. Within a list, union sketches estimate the similarity of pairs. Pairs that may be similar put their classes into
+   one family. Lists of the lowest runs come first; later ones only matter where they still hold several families.
+3. Within a family, pairs are compared on full shingle sets. Classes that these links join are one group.
 
-Long lists and large families are split into tiles, so that a task sees at most two parts
-of ``TILE`` members at once, whatever a group's size.
+Only what joins classes counts, so pairs that are joined already are never compared again. Large lists and families are
+first dealt into parts of ``TILE`` members at random, twice. That joins most of a dense group; then only those left outside
+its largest component meet the others, part by part. A task compares two parts at most, whatever a group's size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.components import connected_components
 from folio.llm.words import mix, second_hashes, slices, window_hashes, word_hashes, words_of
-from folio.operators.components import connected_components
 from folio.session import cut
 
 SKETCH = 48
 RUN = 3
-TILE = 1024
+TILE = 512
 #: Sets of up to so many shingles can be similar without a common run of three: four of five, split in the middle.
 SMALL = 5
+#: The order in which lists are read, by the lowest place of their run in a sketch. Most near copies meet in the first ones.
+PLACES = ("place = 0", "place between 1 and 3", "place > 3")
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -119,31 +122,72 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * both >= percent * (size[:, None] + size[None, :] - both)
 
 
-def tiled_links(members: DataFrame, count: Column, compare: Callable[[pa.Table], np.ndarray], payload: str) -> DataFrame:
-    """A forest (a, b) of the links that ``compare`` finds among the ``node``s of each ``group``.
+Compare = Callable[[pa.Table], np.ndarray]
 
-    ``count`` is the group's size. A group over ``TILE`` is cut into parts, and each two parts meet in a tile of their own."""
-    parts = F.ceil(count / TILE).cast("int")
-    own = F.pmod(F.xxhash64("node"), parts).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
-    buckets = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = members.select("group", "node", payload, F.explode(meets).alias("tile")).withColumn("tile", F.xxhash64("group", "tile"))
-    rows = rows.withColumn("bucket", F.pmod(F.col("tile"), F.lit(buckets)))
+
+def tile_links(tiles: DataFrame, compare: Compare) -> DataFrame:
+    """Links (a, b) between labels (``own``) of each ``tile``'s nodes, where ``compare`` links any of their nodes: each label to the smallest that it leads to."""
+    buckets = 4 * int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by("tile")
-        tiles, nodes = table["tile"].to_numpy(), table["node"].to_numpy()
+        table = table.sort_by([("tile", "ascending"), ("own", "ascending")])
+        tiles, labels = table["tile"].to_numpy(), table["own"].to_numpy()
         bounds = np.concatenate([[0], np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, [len(tiles)]])
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, j in zip(bounds[:-1], bounds[1:], strict=True):
-            if j - i > 1:
-                root = forest(compare(table.slice(i, j - i)))
-                child = np.flatnonzero(root != np.arange(j - i))
-                a.append(nodes[i:j][child])
-                b.append(nodes[i:j][root[child]])
+            own = labels[i:j]
+            first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            if len(first) > 1:
+                root = forest(compare(table.slice(i, j - i)) | (own[:, None] == own[None, :]))[first]
+                a.append(own[first[root != first]])
+                b.append(own[root[root != first]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    return rows.groupBy("bucket").applyInArrow(link, "a long, b long")
+    return tiles.withColumn("bucket", F.pmod(F.col("tile"), F.lit(buckets))).groupBy("bucket").applyInArrow(link, "a long, b long")
+
+
+def relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the smallest label that ``links`` give for their ``own``. Nodes of one label are joined; joined nodes may still have two."""
+    smaller = links.groupBy(F.col("a").alias("own")).agg(F.min("b").alias("to"))
+    return members.join(smaller, "own", "left").withColumn("own", F.coalesce("to", "own")).drop("to")
+
+
+def joining_links(members: DataFrame, payload: DataFrame, compare: Compare) -> DataFrame:
+    """Links (a, b) that join what all links that ``compare`` finds within a ``group`` of nodes join.
+
+    ``members`` has ``group``, ``node`` and ``own``, a node that it is joined to already, or itself. ``payload`` is what
+    ``compare`` reads of each node. It is always shuffled, so that small tables are planned like large ones."""
+    parts = lambda count: F.ceil(count / TILE).cast("int")
+    part = lambda count, deal=0: F.pmod(F.xxhash64("node", F.lit(deal)), count).cast("int")
+    compared = lambda tiles: cut(tile_links(tiles.join(payload.hint("merge"), "node"), compare))
+
+    def unjoined(members: DataFrame) -> DataFrame:
+        groups = members.groupBy("group").agg(F.count("*").alias("n"), F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
+        return cut(members.join(groups.select("group", "n"), "group"))
+
+    found = []
+    for deal in range(2):  # the second deal joins what the first has joined within its parts
+        dealt = unjoined(members)
+        found.append(compared(dealt.select("node", "own", F.xxhash64("group", part(parts(F.col("n")), deal)).alias("tile"))))
+        large = dealt.where(F.col("n") > TILE).drop("n")
+        if large.isEmpty():
+            return reduce(DataFrame.union, found)
+        members = relabelled(large, found[-1])
+
+    # Nodes with a group's main label need no comparison with each other: their parts only meet those of the rest.
+    left = unjoined(members)
+    sizes = left.groupBy("group", "own").agg(F.count("*").alias("size")).groupBy("group")
+    left = left.join(sizes.agg(F.max_by("own", F.struct("size", "own")).alias("main"), F.max("size").alias("main_size")), "group")
+    main_parts, rest_parts = parts(F.col("main_size")), parts(F.col("n") - F.col("main_size"))
+    meets = lambda count, pair: F.transform(F.sequence(F.lit(0), count - 1), pair)
+    in_main = meets(rest_parts, lambda k: F.struct(part(main_parts).alias("i"), (-1 - k).alias("j")))
+    in_rest = F.concat(
+        meets(main_parts, lambda k: F.struct(k.alias("i"), (-1 - part(rest_parts)).alias("j"))),
+        meets(rest_parts, lambda k: F.struct((-1 - F.least(k, part(rest_parts))).alias("i"), (-1 - F.greatest(k, part(rest_parts))).alias("j"))),
+    )
+    met = left.select("group", "node", "own", F.explode(F.when(F.col("own") == F.col("main"), in_main).otherwise(in_rest)).alias("at"))
+    found.append(compared(met.select("node", "own", F.xxhash64("group", "at").alias("tile"))))
+    return reduce(DataFrame.union, found)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,20 +202,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, doc_id: s
 
     runs = lambda length: F.transform(F.sequence(F.lit(1), F.size("sketch") - length + 1), lambda i: F.xxhash64(F.slice("sketch", i, length)))
     every = F.when(F.size("sketch") <= SMALL, F.concat(runs(RUN), runs(RUN - 1))).otherwise(runs(RUN))
-    keys = classes.where(F.size("sketch") > RUN).select("node", F.explode(every).alias("group"))
+    keys = classes.where(F.size("sketch") > RUN).select("node", F.posexplode(every).alias("place", "group"))
     # Many runs of near copies list the same classes; one of them is enough.
-    lists = keys.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"), F.min("node").alias("least")).where("n > 1")
-    lists = lists.groupBy("n", "all", "least").agg(F.min("group").alias("group")).select("group", "n")
-    listed = keys.join(lists, "group").join(classes.select("node", "sketch"), "node")
-    families = connected_components(tiled_links(listed, F.col("n"), lambda t: may_be_similar([np.array(s) for s in t["sketch"].to_pylist()], percent), "sketch"))
-    families = cut(families.select("node", F.col("component").alias("group")))
-
-    sizes = families.groupBy("group").agg(F.count("*").alias("n"))
-    wanted = families.join(sizes, "group").join(classes, "node").select("group", "n", "node", F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash"))
+    lists = keys.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"), F.min("node").alias("least"), F.min("place").alias("place")).where("n > 1")
+    lists = lists.groupBy("n", "all", "least").agg(F.min(F.struct("place", "group")).alias("list")).select("list.*")
+    listed = cut(keys.drop("place").join(lists, "group"))
+    sketched, maybe = classes.select("node", "sketch"), lambda t: may_be_similar([np.array(s) for s in t["sketch"].to_pylist()], percent)
+    listed = listed.withColumn("own", F.col("node"))
+    links = []
+    for places in PLACES:
+        links.append(joining_links(listed.where(places).drop("place"), sketched, maybe))
+        for _ in range(2):  # a label of the first deal may have got another in the second
+            listed = relabelled(listed, links[-1])
+    families = cut(connected_components(reduce(DataFrame.union, links)).select("node", F.col("component").alias("group"), F.col("node").alias("own")))
+
+    named = classes.select("node", F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash")).join(families.select("node"), "node")
     texts = docs.select(F.col(doc_id).alias("own_id"), F.col(text).cast("string").alias("text"))
     same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    members = texts.join(wanted, same).select("group", "n", "node", "text")
-    exact = tiled_links(members, F.col("n"), lambda t: similar(shingle_sets(pa.concat_arrays(t["text"].chunks), size), percent), "text")
+    # One text for each class: equal rows have the same.
+    texts = cut(texts.join(named.hint("merge"), same).select("node", "text").groupBy("node").agg(F.first("text").alias("text")))
+    exact = joining_links(families, texts, lambda t: similar([s for part in slices(t) for s in shingle_sets(part["text"], size)], percent))
 
     joined = connected_components(exact)
     named = classes.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "first")

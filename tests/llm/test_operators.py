@@ -70,8 +70,8 @@ def test_repeated_passages_match_a_count_of_all_windows(docs, rows):
         assert sorted(found, key=key) == sorted(expected, key=key)
 
 
-@pytest.mark.parametrize("percent", [85, 80])
-def test_near_duplicates_match_all_pairs(docs, rows, percent):
+def near_groups(rows, percent):
+    """Document id, number of shingles and smallest linked id of each row, from all pairs."""
     sets = []
     for r in rows:
         own = words(r[1], fold=True)
@@ -79,12 +79,34 @@ def test_near_duplicates_match_all_pairs(docs, rows, percent):
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
+            if a and b and group[i] != group[j] and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     least = lambda i: min((r[0] for r, g in zip(rows, group, strict=True) if g == group[i] and r[0] is not None), default=None)
-    expected = [(r[0], len(sets[i]), least(i)) for i, r in enumerate(rows)]
+    return [(r[0], len(sets[i]), least(i)) for i, r in enumerate(rows)]
+
+
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_all_pairs(docs, rows, percent):
     found = neighbours.near_duplicates(docs, percent).select("doc_id", "n_shingles", "component_id").collect()
-    assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
+    assert sorted(map(tuple, found), key=key) == sorted(near_groups(rows, percent), key=key)
+
+
+def test_large_groups_of_near_duplicates_match_all_pairs(spark, monkeypatch):
+    # Made-up texts: a dense group, chains that lead away from it step by step, and texts near its edge.
+    monkeypatch.setattr(neighbours, "TILE", 7)
+    draw = random.Random(9)
+    base = [f"w{i}" for i in range(90)]
+    changed = lambda text, n: [f"new{draw.random()}" if i in n else w for i, w in enumerate(text)]
+    texts = [changed(base, {draw.randrange(90)}) for _ in range(60)]
+    texts += [changed(base, {10 * k for k in range(n)}) for n in (2, 2, 3, 3, 4, 5) for _ in range(5)]
+    for start in range(0, 80, 20):
+        texts.append(changed(texts[-1], {start, start + 1}))
+    table = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    for percent in (85, 80):
+        expected = near_groups(table, percent)
+        found = neighbours.near_duplicates(spark.createDataFrame(table, "doc_id long, text string"), percent)
+        assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == expected
+        assert len({group for *_, group in expected}) > 3
 
 
 def test_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark):
@@ -98,6 +120,19 @@ def test_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark):
     assert sorted(r.doc_id for r in kept) == [*range(40), 80]
 
 
+def test_corpus_keeps_columns_that_stages_use_too(spark):
+    rows = [(1, "one two three", 7, 1.5), (1, "one two three", 7, 1.5), (2, "one  two three", 8, 2.5), (3, None, None, 3.5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _hash long, quality_score double")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[3]]
+
+
+def test_a_source_just_short_of_whole_repetitions_is_taken(spark):
+    table = spark.createDataFrame([(1, "w " * 57, "a"), (2, "w " * 43, "b")], "doc_id long, text string, source string")
+    taken = {r.source: r._mix_whole * r._mix_size + r._mix_extra for r in mixing.mixed(table).collect()}
+    assert taken == {"a": 107, "b": 43}
+
+
 def test_language_model_counts_and_beats_words_alone(docs, rows):
     found = language_model.scores(docs).collect()
     assert len(found) == len(rows)
@@ -202,6 +237,7 @@ def test_personal_data_matches_plain_patterns():
         assert ("iban", 5, 32) in pii.find_personal_data("IBAN GB82 WEST 1234 5698 7654 32" + after)
     assert pii.find_personal_data("IBAN GB82 WEST 1234 5698 7654 33 BIC") == []
     assert pii.find_personal_data(None) == []
+    assert pii.find_personal_data("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
 
 
 def test_secrets_by_form_and_by_randomness(spark):
