@@ -14,15 +14,21 @@ from folio.llm import leaks, mixing, neighbours, quality, tokens
 from folio.llm.queries import END_ID, GOOD, table, tokenizer_file
 from folio.session import cut, work_path
 
-
 #: Documents are near-duplicates from this percentage of common word shingles on.
 SIMILAR = 80
 
 
+def free_name(docs: DataFrame) -> str:
+    """A name longer than those of all columns, so none has it."""
+    return "_".join(["_", *docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train(docs, table(spark, sf_dir, "labels"))
-    return quality.scored(docs, model).where(F.col("quality_score") >= GOOD).select(*docs.columns)
+    own = free_name(docs)  # for a score that the documents have already
+    good = quality.scored(docs.withColumnRenamed("quality_score", own), model).where(F.col("quality_score") >= GOOD)
+    return good.drop("quality_score").withColumnRenamed(own, "quality_score").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +43,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     marked = counted.join(first, same_group).select("doc_id", "text_hash", "n", row.eqNullSafe(F.col("first")).alias("kept"))
     marked = cut(marked.where("n > 1 or not kept"))
     match = lambda keys: docs.doc_id.eqNullSafe(keys.doc_id) & F.xxhash64(docs.text).eqNullSafe(keys.text_hash)
-    once = docs.join(marked.where("kept"), match(marked), "left_semi").withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    name = free_name(docs)
+    once = docs.join(marked.where("kept"), match(marked), "left_semi").withColumn(name, F.xxhash64("text")).dropDuplicates(["doc_id", name]).drop(name)
     return docs.join(marked, match(marked), "left_anti").unionByName(once)
 
 
