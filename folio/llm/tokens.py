@@ -15,17 +15,19 @@ A block can be read alone: its ids' place among all ids is ``at`` plus those of
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from folio.llm.words import slices
 
@@ -40,27 +42,30 @@ BLOCKS = "shard int, at long, doc_ids array<long>, sizes array<int>, packed bina
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit words for ids (unsigned, up to 64 bits), each with as many as fit, and the escapes."""
     n = len(ids)
-    choice, step = np.full(n, ESCAPE, np.uint8), np.ones(n, np.uint8)
-    for selector, (count, bits) in PACKINGS.items():
-        small = np.zeros(n + count, np.int32)  # past the end there is room for zeros
-        small[:n] = ids >> ids.dtype.type(bits) == 0 if bits < 8 * ids.itemsize else True
-        small[n:] = 1
-        upto = np.concatenate([[0], np.cumsum(small, dtype=np.int32)])
-        fits = upto[count : count + n] - upto[:n] == count
-        choice[fits], step[fits] = selector, count
-    heads, i, steps = [], 0, step.tobytes()
+    wide = np.concatenate([ids.astype(np.uint64), np.zeros(60, np.uint64)])  # past the end there is room for zeros
+    limits = np.array([1 << bits for _, bits in reversed(PACKINGS.values())], np.uint64)
+    # The last selector whose bits hold an id, then the least of these over ever wider windows.
+    least = (len(limits) - np.searchsorted(limits, wide, "right")).astype(np.uint8)
+    choice, width = np.zeros(n, np.uint8), 1
+    for selector, (count, _) in PACKINGS.items():
+        while width < count:
+            more = min(width, count - width)
+            least = np.minimum(least[:-more], least[more:])
+            width += more
+        np.copyto(choice, np.uint8(selector), where=least[:n] >= selector)
+    heads, i, steps = [], 0, np.array([1, *[count for count, _ in PACKINGS.values()]], np.uint8)[choice].tobytes()
     while i < n:
         heads.append(i)
         i += steps[i]
     heads = np.asarray(heads, np.int64)
-    wide = np.concatenate([ids.astype(np.uint64), np.zeros(60, np.uint64)])
     chosen = choice[heads]
+    escaped = np.flatnonzero(chosen == 0)
+    chosen[escaped] = ESCAPE
     words = chosen.astype(np.uint64) << np.uint64(60)
     for selector, (count, bits) in PACKINGS.items():
         own = np.flatnonzero(chosen == selector)
         for k in range(count if len(own) else 0):
             words[own] |= wide[heads[own] + k] << np.uint64(bits * k)
-    escaped = np.flatnonzero(chosen == ESCAPE)
     words[escaped] |= np.arange(len(escaped), dtype=np.uint64)
     return words, wide[heads[escaped]]
 
@@ -80,76 +85,82 @@ def unpack(words: np.ndarray, n: int, escapes: np.ndarray) -> np.ndarray:
     return out[:n]
 
 
-def byte_characters() -> dict[int, int]:
-    """How byte-level vocabularies write a byte that isn't a visible Latin-1 character: 256 and up, in order."""
-    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-    return {b: 256 + n for n, b in enumerate(hidden)}
-
-
-class WordIds(dict):
-    """Ids of white-space separated words by their bytes, each word encoded once.
+class Encoder:
+    """Ids of whole texts, each distinct word encoded once.
 
-    The tokenizer is a byte-level one in lower case that drops white space and splits letters
-    from punctuation, so a plain Latin word is encoded in lower case and apart from the
-    punctuation after it. The dictionary gives a word's place in ``flat``, where its ids are."""
+    The tokenizer is a byte-level one in lower case that drops white space, splits letters
+    from punctuation and marks the ends of words. So a plain Latin word is encoded in lower case
+    and apart from the punctuation after it, and many such stems in one call. Other words are
+    encoded as they are."""
 
+    #: The stems are forgotten once there are so many.
     LIMIT = 600_000
-    characters = byte_characters()
-    plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:|&*#$%]*)")
+    PLAIN = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[.,!?;:|&*#$%]*)$"
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
-        self.flat, self.ends = array("I"), array("q", [0])
-
-    def ids(self, word: bytes) -> array:
-        place = self[word]
-        return self.flat[self.ends[place] : self.ends[place + 1]]
-
-    def __missing__(self, word: bytes) -> int:
-        text = word.decode()
-        m = self.plain.fullmatch(text)
-        if not m:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        elif m[2] and m[1]:
-            ids = self.ids(m[1].lower().encode()) + self.ids(m[2].encode())
-        elif m[1] != m[1].lower():
-            ids = self.ids(m[1].lower().encode())
-        else:
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.characters))]
-        self.flat.extend(ids)
-        self.ends.append(len(self.flat))
-        self[word] = place = len(self.ends) - 2
-        return place
-
-    def encode(self, text: str | None) -> np.ndarray:
-        if len(self) > self.LIMIT:
-            self.clear()
-            self.flat, self.ends = array("I"), array("q", [0])
-        words = (text or "").encode().split()
-        place = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        ends = np.frombuffer(self.ends, np.int64)
-        sizes = ends[place + 1] - ends[place]
-        upto = np.cumsum(sizes)
-        at = np.repeat(ends[place] - upto + sizes, sizes) + np.arange(sizes.sum())
-        return np.frombuffer(self.flat, np.uint32)[at] if len(at) else np.zeros(0, np.uint32)
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with the empty word, which has no ids."""
+        self.place, self.ids, self.ends = {"": 0}, array("I"), array("i", [0, 0])
+
+    def learn(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.place.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words)), strict=True))
+        self.ends.frombytes((len(self.ids) + np.cumsum(sizes)).astype(np.int32).tobytes())
+        self.ids.frombytes(ids.astype(np.uint32).tobytes())
+
+    def places(self, words: pa.Array, plain: bool) -> np.ndarray:
+        """Where the ids of each word are kept. ``plain``: the words are Latin letters in lower case."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        new = [word for word in distinct if word not in self.place]
+        if new and plain:
+            ids = np.array(self.bare.encode_batch_fast([" ".join(new)])[0].ids, np.uint32)
+            self.learn(new, ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+        elif new:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.learn(new, np.array(list(chain.from_iterable(found)), np.uint32), np.array([len(x) for x in found]))
+        return np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many each has. Nulls have none."""
+        if len(self.place) > self.LIMIT:
+            self.forget()
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        parts = pc.extract_regex(coded.dictionary, self.PLAIN)
+        plain = parts.is_valid().to_numpy(zero_copy_only=False)
+        place = np.zeros((len(plain), 2), np.int64)  # of a word's stem, or of all of it, and of its tail
+        place[plain, 0] = self.places(pc.utf8_lower(parts.drop_null().field("stem")), True)
+        place[plain, 1] = self.places(parts.drop_null().field("tail"), False)
+        place[~plain, 0] = self.places(coded.dictionary.filter(parts.is_null()), False)
+        known = pa.ListArray.from_arrays(pa.array(np.frombuffer(self.ends, np.int32)), pa.array(np.frombuffer(self.ids, np.uint32)))
+        halves = known.take(pa.array(place.ravel()))
+        whole = pa.LargeListArray.from_arrays(halves.offsets.cast(pa.int64())[::2], halves.values).take(coded.indices)
+        ends = whole.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return whole.values.to_numpy(), np.diff(ends)
 
 
 @lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
+def encoder(path: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordIds(path)
+    return Encoder(path)
 
 
 def write_token_blocks(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode whole texts, ``end_id`` after each, into blocks in ascending order of ``doc_id``; returns the table as written.
 
     A null text is empty and has the end id alone. Null document ids come first, and rows with
-    equal ids stay rows of their own, in the order of their texts. For the tokenizer, see ``WordIds``."""
+    equal ids stay rows of their own, in the order of their texts. For the tokenizer, see ``Encoder``."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, shard, at = word_ids(tokenizer_file), TaskContext.get().partitionId(), 0
+        tokens, shard, at = encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         held: list[tuple[int | None, np.ndarray]] = []
 
         def block() -> pa.RecordBatch:
@@ -163,8 +174,10 @@ def write_token_blocks(docs: DataFrame, folder: str, tokenizer_file: str, end_id
         n = 0
         for batch in batches:
             for part in slices(batch):
-                for key, value in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    held.append((key, np.append(tokens.encode(value), np.uint32(end_id))))
+                ids, sizes = tokens.encode(part["text"])
+                ends = np.cumsum(sizes)
+                for key, a, b in zip(part["doc_id"].to_pylist(), ends - sizes, ends, strict=True):
+                    held.append((key, np.append(ids[a:b], np.uint32(end_id))))
                     n += len(held[-1][1])
                     if n >= BLOCK_IDS:
                         n = 0
