@@ -118,6 +118,22 @@ def items_view(base: DataFrame, delimiter: str = ", ", with_key: bool = False) -
     return tagged.select(*before, F.explode_outer("automatic_tags").alias("automatic_tag"), *after)
 
 
+def items_view_changes(old: DataFrame, new: DataFrame, delimiter: str = ", ") -> DataFrame:
+    """Rows of ``items_view`` that two view bases give in different numbers, with ``difference`` (new minus old copies).
+
+    The bases are compared before tags multiply their rows, so rows of unchanged items are never built.
+    Nulls are equal and differ from ''.
+    """
+    columns = [LIB, "name", "creators", "collection", "parent_collections", "tags", "automatic_tags", "notes", "extra", *_catalogue_tail(new)]
+
+    def net(rows: DataFrame) -> DataFrame:
+        return rows.groupBy([c for c in rows.columns if c != "difference"]).agg(F.sum("difference").alias("difference")).where("difference <> 0")
+
+    copies = lambda base, n: base.select(*columns, F.lit(n).cast("bigint").alias("difference"))
+    rows = net(items_view(net(copies(old, -1).unionByName(copies(new, 1))), delimiter))
+    return rows.select("difference", *[c for c in rows.columns if c != "difference"])
+
+
 def bundled_view(base: DataFrame, delimiter: str = ", ", with_key: bool = False) -> DataFrame:
     """One row per live item x existing collection x manual tag, automatic tags joined, from ``view_base``."""
     ident = [LIB, "key", "item_type"] if with_key else [LIB]
