@@ -152,6 +152,20 @@ def relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(smaller, "own", "left").withColumn("own", F.coalesce("to", "own")).drop("to")
 
 
+def with_outsiders(listed: DataFrame) -> DataFrame:
+    """Groups that compare all that lists of joined nodes still have to.
+
+    In a list, most nodes often have one label already, and the few others come back in other lists with the same label.
+    So each label is a group of its nodes and of all others that share a list with it, and they meet once, not once a list.
+    Lists whose nodes are joined are left out."""
+    labels = listed.groupBy("group", "own").agg(F.count("*").alias("n")).groupBy("group")
+    main = labels.agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.count("*").alias("labels")).where("labels > 1").select(F.col("group").alias("list"), "main")
+    others = listed.join(main, (F.col("group") == F.col("list")) & (F.col("own") != F.col("main")))
+    others = cut(others.select(F.col("main").alias("group"), "node", "own").distinct())
+    met = others.select(F.col("group").alias("own")).distinct()
+    return others.unionByName(listed.select("node", "own").distinct().join(met, "own").withColumn("group", F.col("own")))
+
+
 def joining_links(members: DataFrame, payload: DataFrame, compare: Compare) -> DataFrame:
     """Links (a, b) that join what all links that ``compare`` finds within a ``group`` of nodes join.
 
@@ -211,7 +225,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, doc_id: s
     listed = listed.withColumn("own", F.col("node"))
     links = []
     for places in PLACES:
-        links.append(joining_links(listed.where(places).drop("place"), sketched, maybe))
+        members = listed.where(places).drop("place")
+        links.append(joining_links(with_outsiders(members) if links else members, sketched, maybe))
         for _ in range(2):  # a label of the first deal may have got another in the second
             listed = relabelled(listed, links[-1])
     families = cut(connected_components(reduce(DataFrame.union, links)).select("node", F.col("component").alias("group"), F.col("node").alias("own")))
