@@ -12,8 +12,9 @@ Texts with equal shingle sets are one class from the start. Then:
 3. Within a family, pairs are compared on full shingle sets. Classes that these links join are one group.
 
 Only what joins classes counts, so pairs that are joined already are never compared again. Large lists and families are
-first dealt into parts of ``TILE`` members at random, twice. That joins most of a dense group; then only those left outside
-its largest component meet the others, part by part. A task compares two parts at most, whatever a group's size.
+first dealt into parts of ``TILE`` members at random, and a few members, the same for all parts, are in each. Through these,
+one pass joins most of a dense group; then only those left outside its largest component meet the others, part by part. A
+task compares two parts at most, whatever a group's size.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ from folio.session import cut
 SKETCH = 48
 RUN = 3
 TILE = 512
+#: One in so many members of a part is in all parts of its group.
+COMMON = 4
 #: Sets of up to so many shingles can be similar without a common run of three: four of five, split in the middle.
 SMALL = 5
 #: The order in which lists are read, by the lowest place of their run in a sketch. Most near copies meet in the first ones.
-PLACES = ("place = 0", "place between 1 and 3", "place > 3")
+PLACES = ("place = 0", "place > 0")
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -172,21 +175,23 @@ def joining_links(members: DataFrame, payload: DataFrame, compare: Compare) -> D
     ``members`` has ``group``, ``node`` and ``own``, a node that it is joined to already, or itself. ``payload`` is what
     ``compare`` reads of each node. It is always shuffled, so that small tables are planned like large ones."""
     parts = lambda count: F.ceil(count / TILE).cast("int")
-    part = lambda count, deal=0: F.pmod(F.xxhash64("node", F.lit(deal)), count).cast("int")
+    part = lambda count: F.pmod(F.xxhash64("node"), count).cast("int")
     compared = lambda tiles: cut(tile_links(tiles.join(payload.hint("merge"), "node"), compare))
 
     def unjoined(members: DataFrame) -> DataFrame:
         groups = members.groupBy("group").agg(F.count("*").alias("n"), F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
         return cut(members.join(groups.select("group", "n"), "group"))
 
-    found = []
-    for deal in range(2):  # the second deal joins what the first has joined within its parts
-        dealt = unjoined(members)
-        found.append(compared(dealt.select("node", "own", F.xxhash64("group", part(parts(F.col("n")), deal)).alias("tile"))))
-        large = dealt.where(F.col("n") > TILE).drop("n")
-        if large.isEmpty():
-            return reduce(DataFrame.union, found)
-        members = relabelled(large, found[-1])
+    dealt, count = unjoined(members), parts(F.col("n"))
+    # Nodes are hashes, so the lowest ones are a random choice; and labels are the lowest of what they join, so parts agree on them.
+    common = F.col("node").cast("double") < -(2.0**63) + 2.0**64 / (COMMON * count)
+    places = F.when(common, F.sequence(F.lit(0), count - 1)).otherwise(F.array(part(count)))
+    tiles = dealt.select("group", "node", "own", F.explode(places).alias("part"))
+    found = [compared(tiles.select("node", "own", F.xxhash64("group", "part").alias("tile")))]
+    large = dealt.where(F.col("n") > TILE).drop("n")
+    if large.isEmpty():
+        return found[0]
+    members = relabelled(large, found[0])
 
     # Nodes with a group's main label need no comparison with each other: their parts only meet those of the rest.
     left = unjoined(members)
