@@ -3,22 +3,25 @@
 Known forms are assignments to names like "password", access key ids and long hexadecimal
 strings. A battery of randomness tests adds strings of no known form. For each long run of
 letters, digits and ``+/_-``, padding included, the encoding is inferred (hexadecimal, base 32 or base 64),
-and three statistics say how far its characters are from independent uniform draws:
+and these statistics say how far its characters are from independent uniform draws:
 
-- chi-squared over the encoding's alphabet,
+- chi-squared over the encoding's alphabet, for single characters and for capitals, small letters and the rest,
 - the number of runs in the lower and upper half of the alphabet,
 - the correlation of each character with the next.
 
 Their moments are exact for every length, so short strings aren't judged by long ones'
 rules. A string is ordinary if randomness is rejected for it; the Benjamini-Hochberg
 procedure, run apart for each encoding and length class over the whole table, bounds the
-share of truly random strings among those rejected. What remains is reported.
+share of truly random strings among those rejected. Strings that pass for random in less than
+one case in 200 are always ordinary, also in a class with few of them. What remains is reported.
+So words, names and paths are left alone, and a key of letters alone is found if it has both cases.
 
 All of it is column expressions: no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,14 +36,16 @@ HEX = r"[0-9a-f]{16,}"
 #: ``=`` belongs to a run only as padding at its end, so that the value after ``NAME=`` is a run of its own.
 CODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]++(?:=++(?![A-Za-z0-9+/_-]))?"
 
-#: Encodings, the narrowest first: what its strings look like, and its alphabet in order.
+#: Encodings, the narrowest first: what its strings look like, its alphabet in order, and how many characters of each class that has.
 ENCODINGS = {
-    "hex": (r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
-    "base32": (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    "base64": (r"^[A-Za-z0-9+/_-]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+    "hex": (r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", (10, 6)),
+    "base32": (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (26, 6)),
+    "base64": (r"^[A-Za-z0-9+/_-]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", (26, 26, 12)),
 }
 #: The expected share of random strings among those rejected as ordinary.
 FALSE_DISCOVERIES = 0.01
+#: Strings with this p-value or less are ordinary, whatever others of their class are like.
+SURELY_ORDINARY = 0.005
 #: p-values are kept as -10 log10 p, in whole steps up to this one.
 STEPS = 300
 
@@ -76,8 +81,18 @@ def normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
 
 
-def randomness(string: Column, alphabet: str) -> Column:
-    """The p-value of independent uniform characters, three times the smallest of the three tests' values."""
+def class_tail(values: Column, classes: tuple[int, ...]) -> Column:
+    """The chance of more uneven numbers of characters in two or three classes of an alphabet, by chi-squared."""
+    size, low, uneven = F.size(values), 0, F.lit(0.0)
+    for width in classes:
+        expected = size * (width / sum(classes))
+        found = F.size(F.filter(values, lambda v: (v >= low) & (v < low + width)))
+        uneven, low = uneven + (found - expected) * (found - expected) / expected, low + width
+    return 2 * normal_tail(F.sqrt(uneven)) if len(classes) == 2 else F.exp(-uneven / 2)
+
+
+def randomness(string: Column, alphabet: str, classes: tuple[int, ...]) -> Column:
+    """The p-value of independent uniform characters, four times the smallest of the four tests' values."""
     letters = F.lower(string) if len(alphabet) == 16 else F.translate(string, "-_=", "+/")
     values = F.transform(F.regexp_extract_all(letters, F.lit("."), F.lit(0)), lambda c: F.instr(F.lit(alphabet), c).cast("double") - 1)
     size, half = F.size(values).cast("double"), (len(alphabet) - 1) / 2
@@ -90,16 +105,16 @@ def randomness(string: Column, alphabet: str) -> Column:
     runs = F.abs(changes - (size - 1) / 2) / F.sqrt((size - 1) / 4)
     spread = (categories * categories - 1) / 12
     serial = F.abs(total(F.transform(pairs, lambda p: (p["a"] - half) * (p["b"] - half)))) / (spread * F.sqrt(size - 1))
-    return F.least(F.lit(1.0), 3 * F.least(normal_tail(uneven), 2 * normal_tail(runs), 2 * normal_tail(serial)))
+    return F.least(F.lit(1.0), 4 * F.least(normal_tail(uneven), class_tail(values, classes), 2 * normal_tail(runs), 2 * normal_tail(serial)))
 
 
 def judged(span: Column) -> Column:
     """A candidate's span with its class (encoding and length class) and the step of its p-value."""
     string = span["string"]
     encoding = p = F.lit(None)
-    for name, (form, alphabet) in reversed(ENCODINGS.items()):
+    for name, (form, alphabet, classes) in reversed(ENCODINGS.items()):
         encoding = F.when(string.rlike(form), name).otherwise(encoding)
-        p = F.when(string.rlike(form), randomness(string, alphabet)).otherwise(p)
+        p = F.when(string.rlike(form), randomness(string, alphabet, classes)).otherwise(p)
     group = F.concat_ws(":", encoding, F.floor(F.log2(F.length(string))).cast("string"))
     step = F.least(F.lit(STEPS), F.floor(-10 * F.log10(p))).cast("int")
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), group.alias("group"), step.alias("step"))
@@ -130,13 +145,14 @@ def secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", share:
     patterns = dict(zip(KINDS, (ASSIGN, ACCESS, HEX, CODED), strict=True))
     spans = matches.select("doc_id", *[placed(F.col("text"), F.col(k), patterns[k]).alias(k) for k in KINDS])
     long_value = lambda s: F.length(F.regexp_extract(s["string"], ASSIGN, 2)) >= 12
-    mixed = lambda s: (F.length(s["string"]) >= 20) & s["string"].rlike("[0-9]") & s["string"].rlike("[A-Za-z]") & s["string"].rlike(ENCODINGS["base64"][0])
+    coded = lambda s: (F.length(s["string"]) >= 20) & s["string"].rlike(ENCODINGS["base64"][0])
     known = F.concat(*[F.transform(F.filter(k, long_value) if k == "assign" else F.col(k), as_kind(n)) for n, k in enumerate(KINDS[:3])])
-    kept = cut(spans.select("doc_id", known.alias("known"), F.transform(F.filter("random", mixed), judged).alias("candidates")))
+    kept = cut(spans.select("doc_id", known.alias("known"), F.transform(F.filter("random", coded), judged).alias("candidates")))
 
     limits = ordinary_from(kept.select(F.inline("candidates")), share)
     limit = F.coalesce(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.create_map().cast("map<string,int>")) if limits else F.create_map().cast("map<string,int>")
-    random = F.filter("candidates", lambda c: c["step"] < F.coalesce(F.element_at(limit, c["group"]), F.lit(STEPS + 1)))
+    surely = F.lit(math.ceil(-10 * math.log10(SURELY_ORDINARY)))
+    random = F.filter("candidates", lambda c: c["step"] < F.least(F.element_at(limit, c["group"]), surely))
     added = F.transform(random, as_kind(len(KINDS) - 1))
     return kept.select("doc_id", F.array_sort(F.concat("known", added)).alias("found"))
 

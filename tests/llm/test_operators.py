@@ -254,6 +254,21 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert [spans[i] for i in (8, 9, 10)] == ["random:8:44", "random:20:56", "random:4:42"]
 
 
+def test_random_strings_are_told_from_names_and_paths(spark):
+    """All strings are made up. Keys of letters alone count too."""
+    draw = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    terms = "cache build model index worker token stream server release parse window report filter".split()
+    key = lambda alphabet: "".join(draw.choice(alphabet) for _ in range(draw.randint(24, 44)))
+    name = lambda mark: mark.join([*draw.choices(terms, k=4), str(draw.randint(1, 99))])
+    texts = [key(letters + "0123456789+/") for _ in range(100)] + [key(letters) for _ in range(100)]
+    texts += [name(mark) for mark in "-_/" for _ in range(100)] + [key("0123456789") for _ in range(100)]
+    found = secret_scan.secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    reported = {r.doc_id for r in found.where(F.exists("found", lambda s: s["kind"] == 3)).collect()}
+    assert len([k for k in reported if k < 100]) >= 95 and len([k for k in reported if 100 <= k < 200]) >= 85
+    assert len([k for k in reported if k >= 200]) <= 4
+
+
 def test_quality_on_held_out_documents(spark):
     draw = random.Random(1)
     clean = lambda n: " ".join(draw.choice(["the", "river", "bends", "slowly", "east", "and", "warm"]) for _ in range(n))
