@@ -1,14 +1,17 @@
 """Approximate nearest neighbours by inner product, with balanced posting lists.
 
-Centroids are fitted on a bounded sample. Every vector is posted to the list of its nearest
-centroid, and a vector near a boundary also to the next ones, up to ``COPIES`` lists. The
-centroids nearest to a vector are found by best-first steps over a graph that links each
-centroid to its neighbours. A query reads the lists whose centroids are at most ``reach``
-times as far as the nearest one; ``reach`` is the smallest that finds ``RECALL`` of the
-sample's true neighbours. For a query that lies on its centroid or near it, a usual distance
-stands for that of the nearest; and if the nearest lists hold too few vectors, that of the
-list with which there are enough. So only a table with too few gives too few. It reads the nearest list first; from the others it takes only what
-is as near as the last of those finds. Lists are cut into chunks, so that a task sees at most
+Centroids are fitted on a bounded sample; lists that hold far more of it than others are split
+by their own k-means. Every vector is posted to the list of its nearest centroid, and a vector
+near a boundary also to the next ones, up to ``COPIES`` lists. The centroids nearest to a vector
+are found by best-first steps over a graph that links each centroid to its neighbours.
+
+A query reads the lists whose centroids are at most ``reach`` times as far as the nearest one;
+``reach`` is the smallest that finds ``RECALL`` of the sample's true neighbours. It asks the graph
+for a few centroids, and for more only while all of them are within its reach. For a query that
+lies on its centroid or near it, a usual distance stands for that of the nearest; and if the
+nearest lists hold too few vectors, that of the list with which there are enough. So only a table
+with too few gives too few. A query reads its nearest list first; from the others it takes only
+what is as near as the last of those finds. Lists are cut into chunks, so that a task sees at most
 ``CHUNK`` vectors and as many queries, also where a third of all vectors are alike.
 """
 
@@ -30,6 +33,10 @@ SAMPLE_QUERIES = 300
 MAX_LISTS = 2048
 LIST_SIZE = 800
 COPIES = 4
+#: A list is split while it holds over twice its share of the sample, in so many passes at most.
+SPLITS = 5
+#: The centroids that a query asks the graph for at first.
+FIRST_LISTS = 16
 #: A boundary vector is posted to centroids up to this many times as far as its nearest.
 BOUNDARY = 1.25
 DEGREE = 16
@@ -67,10 +74,8 @@ def nearest_centroids(index: Index, x: np.ndarray, count: int) -> tuple[np.ndarr
         beam = now
 
 
-def fit(sample: np.ndarray, lists: int, neighbours: int, seed: int = 0) -> Index:
-    """Centroids by spherical k-means, their graph, and the reach that the sample's own neighbours ask for."""
-    x = unit(sample.astype(np.float32))
-    draw = np.random.default_rng(seed)
+def means(x: np.ndarray, lists: int, draw: np.random.Generator) -> np.ndarray:
+    """Up to ``lists`` centroids of unit vectors by spherical k-means; those that no vector is nearest to are left out."""
     centroids = x[draw.choice(len(x), min(lists, len(x)), replace=False)]
     for _ in range(10):
         own = np.argmax(x @ centroids.T, axis=1)
@@ -78,6 +83,28 @@ def fit(sample: np.ndarray, lists: int, neighbours: int, seed: int = 0) -> Index
         np.add.at(sums, own, x)
         size = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(size > 1e-6, sums / np.maximum(size, 1e-6), centroids)
+    return centroids[np.unique(np.argmax(x @ centroids.T, axis=1))]
+
+
+def balanced(x: np.ndarray, lists: int, draw: np.random.Generator) -> np.ndarray:
+    """About ``lists`` centroids or somewhat more, none with over twice its share of the vectors unless these are alike."""
+    centroids, share = means(x, lists, draw), len(x) / lists
+    for _ in range(SPLITS):
+        own = np.argmax(x @ centroids.T, axis=1)
+        sizes = np.bincount(own, minlength=len(centroids))
+        large = np.flatnonzero(sizes > 2 * share)
+        parts = [means(x[own == k], int(np.ceil(sizes[k] / share)), draw) for k in large]
+        if all(len(part) == 1 for part in parts):
+            break
+        centroids = np.concatenate([np.delete(centroids, large, axis=0), *parts])
+    return centroids
+
+
+def fit(sample: np.ndarray, lists: int, neighbours: int, seed: int = 0) -> Index:
+    """Balanced centroids, their graph, and the reach that the sample's own neighbours ask for."""
+    x = unit(sample.astype(np.float32))
+    draw = np.random.default_rng(seed)
+    centroids = balanced(x, lists, draw)
     links = np.argsort(-(centroids @ centroids.T), axis=1)[:, : DEGREE + 1]
     index = Index(centroids, links, 1.0, 0.0)
 
@@ -111,26 +138,40 @@ def ids_held(stored: DataFrame, index: Index) -> np.ndarray:
     return held
 
 
-def far_enough(index: Index, lists: np.ndarray, away: np.ndarray, held: np.ndarray, count: int) -> np.ndarray:
-    """How far each query reads, from all lists in order of distance: ``count`` ids and its own are always within."""
-    enough = np.cumsum(held[lists], axis=1) > count
-    last = np.where(enough.any(axis=1), enough.argmax(axis=1), lists.shape[1] - 1)
-    return index.reach * np.maximum(away[np.arange(len(away)), last], index.usual)[:, None]
+def lists_to_store(index: Index, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the vectors go into which lists: row, place of the list by distance, list."""
+    lists, away = nearest_centroids(index, x, min(COPIES, len(index.centroids)))
+    row, place = np.nonzero(away <= BOUNDARY * away[:, :1] + 1e-6)
+    return row, place, lists[row, place]
+
+
+def lists_to_read(index: Index, x: np.ndarray, held: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which queries read which lists, as in ``lists_to_store``: ``wanted`` ids and a query's own are always within.
+
+    Queries whose reach may go beyond the centroids that the graph gave ask it for twice as many."""
+    found, left, width = [], np.arange(len(x)), min(FIRST_LISTS, len(index.centroids))
+    while len(left):
+        lists, away = nearest_centroids(index, x[left], width)
+        enough = np.cumsum(held[lists], axis=1) > wanted
+        last = np.where(enough.any(axis=1), enough.argmax(axis=1), width - 1)
+        limit = index.reach * np.maximum(away[np.arange(len(left)), last], index.usual) + 1e-6
+        done = enough.any(axis=1) & (away[:, -1] > limit) | (width == len(index.centroids))
+        row, place = np.nonzero((away <= limit[:, None]) & done[:, None])
+        found.append((left[row], place, lists[row, place]))
+        left, width = left[~done], min(2 * width, len(index.centroids))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
 def posted(rows: DataFrame, index: Index, held: np.ndarray | None = None, wanted: int = 0) -> DataFrame:
     """``rows`` (id, vector) once for each list they are stored in or, given what lists hold, for each that a query for ``wanted`` ids reads. ``home`` marks the nearest."""
-    count = min(COPIES, len(index.centroids)) if held is None else len(index.centroids)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 x = unit(np.stack([np.asarray(v, np.float32) for v in part["vector"].to_pylist()]))
-                lists, away = nearest_centroids(index, x, count)
-                limit = BOUNDARY * away[:, :1] if held is None else far_enough(index, lists, away, held, wanted)
-                row, k = np.nonzero(away <= limit + 1e-6)
-                columns = [pa.array(lists[row, k], pa.int32()), part["id"].take(pa.array(row)), part["vector"].take(pa.array(row)), pa.array(k == 0)]
+                row, place, lists = lists_to_store(index, x) if held is None else lists_to_read(index, x, held, wanted)
+                columns = [pa.array(lists, pa.int32()), part["id"].take(pa.array(row)), part["vector"].take(pa.array(row)), pa.array(place == 0)]
                 yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector", "home"])
 
     return rows.mapInArrow(post, "list int, id long, vector array<double>, home boolean")

@@ -335,6 +335,19 @@ def test_nearest_vectors_recall_and_ties(spark):
     assert [r.vec_id for r in sorted((r for r in found if r.query_id == 100), key=lambda r: r["rank"])] == true
 
 
+def test_vector_lists_are_balanced_and_found_by_the_graph():
+    draw = np.random.default_rng(8)
+    dense = draw.normal(size=(3000, 8)) * 0.05 + [1, 0, 0, 0, 0, 0, 0, 0]
+    index = vectors.fit(np.concatenate([dense, draw.normal(size=(1000, 8))]), 80, 10)
+    x = vectors.unit(np.concatenate([dense, draw.normal(size=(1000, 8))]).astype(np.float32))
+    held = np.bincount(np.argmax(x @ index.centroids.T, axis=1), minlength=len(index.centroids))
+    assert len(index.centroids) < 200 and held.max() <= 3 * len(x) / 80
+    row, _, lists = vectors.lists_to_read(index, x[::40], held, 20)
+    away = np.sqrt(np.maximum(0, 2 - 2 * x[::40] @ index.centroids.T))
+    wanted = {(k, int(c)) for k, near in enumerate(away) for c in np.flatnonzero(near <= index.reach * max(near.min(), index.usual))}
+    assert len(wanted & set(zip(row.tolist(), lists.tolist(), strict=True))) >= 0.97 * len(wanted)
+
+
 @pytest.mark.parametrize("size", [20, 300])
 def test_far_off_vectors_get_all_their_neighbours(spark, size):
     data = np.random.default_rng(6).normal(size=(size, 6)) + [9, 0, 0, 0, 0, 0]
