@@ -1,11 +1,11 @@
 """Finding duplicate records across libraries.
 
-``near_duplicates`` is an exact set-similarity join on title word sets using
-prefix filtering: with words ordered rarest first, two sets with Jaccard at
-least ``t`` must share a word among the first ``|s| - ceil(t |s|) + 1`` of
-each. Identical word sets are collapsed first, so a title repeated many times
-is one set, and candidates only meet through rare prefix words. Every
-candidate's Jaccard is then computed exactly.
+``near_duplicates`` is an exact set-similarity join on title word sets. Two sets
+with Jaccard at least ``t`` lack few of each other's words, so with words ordered
+rarest first they share a whole group of words near the start (``word_groups``).
+Sets meet only in such a group, not in a single word, which many titles may
+have. Identical word sets are collapsed first, so a title repeated many times
+is one set. Every candidate's Jaccard is then computed exactly.
 
 ``duplicate_clusters`` finds connected components of items linked through
 shared keys (a normal DOI or title) by propagating the smallest member label
@@ -15,6 +15,11 @@ of pairs.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import combinations
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,8 @@ from folio.functions.text import title_normal_form
 from folio.session import cut
 
 LIB = "user_or_group_prefix"
+#: A set gives at most about so many groups for each size of the other set.
+GROUPS = 60
 
 
 def title_word_sets(live: DataFrame, min_words: int = 4) -> DataFrame:
@@ -30,6 +37,23 @@ def title_word_sets(live: DataFrame, min_words: int = 4) -> DataFrame:
     return live.select(LIB, "key", words.alias("words")).where(F.size("words") >= min_words)
 
 
+def word_groups(words: list[int], threshold: float) -> set[int]:
+    """Hashes of word groups, at least one of which is shared by any two sets with that Jaccard or more.
+
+    ``words`` are in an order common to all sets. If the larger set has ``most`` words, both have at least
+    ``common = ceil(threshold * most)`` of them in common. So the first ``n - common + held`` words of each set of
+    ``n`` hold ``held`` common words, for any ``held`` up to ``common``. It is as high as ``GROUPS`` allows.
+    """
+    found, n = set(), len(words)
+    for most in range(n, math.floor(n / threshold + 1e-9) + 1):
+        common = math.ceil(threshold * most - 1e-9)
+        held = 1
+        while held < common and math.comb(most - common + held + 1, held + 1) <= GROUPS:
+            held += 1
+        found.update(hash((most, *group)) for group in combinations(words[: n - common + held], held))
+    return found
+
+
 def near_duplicates(live: DataFrame, threshold: float = 0.8, min_words: int = 4) -> DataFrame:
     """Pairs of live items whose title word sets have Jaccard >= ``threshold``.
 
@@ -37,27 +61,23 @@ def near_duplicates(live: DataFrame, threshold: float = 0.8, min_words: int = 4)
     ordered before ``(prefix_b, key_b)``.
     """
     members = cut(title_word_sets(live, min_words))
-    # A set of words is named by its smallest item.
-    sets = cut(members.groupBy("words").agg(F.min(F.struct(LIB, "key")).alias("set_id")).withColumn("n", F.size("words")))
+    sets = cut(members.groupBy("words").agg(F.count("*").alias("items")).select("words", F.size("words").alias("n"), F.monotonically_increasing_id().alias("set_id")))
     members = members.join(sets.select("words", "set_id"), "words")
 
     # Global word order: rarest first (document frequency over distinct sets).
     occurrences = sets.select("set_id", F.explode("words").alias("word"))
     freq = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = occurrences.join(freq, "word")
-    ordered = ranked.groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ordered"))
-    # Prefix length for the threshold: |s| - ceil(t * |s|) + 1 (computed in SQL).
-    need = F.ceil(F.lit(threshold) * F.size("ordered") - F.lit(1e-9))
-    prefixes = ordered.select(
-        "set_id", F.size("ordered").alias("n"), F.posexplode(F.slice("ordered", 1, F.size("ordered") - need + 1)).alias("at", "w")
-    )
-    # At the first word that two sets share, what is left of both must be long enough for the threshold.
-    left, right = [
-        prefixes.select(F.col("w.word").alias("word"), F.col("set_id").alias(f"set_{e}"), F.col("n").alias(f"n{e}"), (F.col("n") - F.col("at")).alias(f"left_{e}"))
-        for e in "ab"
-    ]
-    enough = F.least("left_a", "left_b") * (1 + threshold) >= threshold * (F.col("na") + F.col("nb")) - F.lit(1e-9)
-    candidates = left.join(right, "word").where((F.col("set_a") < F.col("set_b")) & enough).select("set_a", "set_b").distinct()
+    ranked = occurrences.join(freq, "word").select("set_id", F.struct("df", F.xxhash64("word").alias("word")).alias("w"))
+    ordered = ranked.groupBy("set_id").agg(F.array_sort(F.collect_list("w")).alias("ordered"))
+
+    @F.pandas_udf("array<bigint>")
+    def groups(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda words: list(word_groups(words.tolist(), threshold)))
+
+    grouped = cut(ordered.select("set_id", F.explode(groups(F.col("ordered.word"))).alias("group")))
+    left, right = grouped.withColumnRenamed("set_id", "set_a"), grouped.withColumnRenamed("set_id", "set_b")
+    candidates = left.join(right, "group").where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
 
     sa = sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), F.col("n").alias("na"))
     sb = sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), F.col("n").alias("nb"))

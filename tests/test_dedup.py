@@ -131,3 +131,16 @@ def test_duplicate_clusters_link_by_doi_or_title(spark):
         ("/g/2", "C", "/g/1", "A", 4),
         ("/g/3", "D", "/g/1", "A", 4),
     ]
+
+
+def test_near_titles_share_a_group_of_words_and_others_do_not():
+    draw = random.Random(5)
+    for _ in range(2000):
+        words = range(draw.choice([6, 12, 30]) * 2)
+        a = set(draw.sample(words, len(words) // 2))
+        b = a ^ set(draw.sample(words, draw.randint(0, 5)))
+        if b and len(a & b) >= 0.8 * len(a | b):
+            assert dedup.word_groups(sorted(a), 0.8) & dedup.word_groups(sorted(b), 0.8)
+    common = [1, 2, 3]
+    titles = [dedup.word_groups([*common, *range(n, n + 5)], 0.8) for n in range(10, 1000, 5)]
+    assert len(set().union(*titles)) == sum(map(len, titles))
