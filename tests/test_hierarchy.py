@@ -71,6 +71,21 @@ def test_unreachable_reasons(spark):
     }
 
 
+def tables_written(monkeypatch):
+    """The tables that a walk writes, one for each round."""
+    written, cut = [], H.cut
+    monkeypatch.setattr(H, "cut", lambda df: written.append(df) or cut(df))
+    return written
+
+
+def test_unreachable_reasons_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    chain = [("/g/1", f"K{i:03d}", f"K{i - 1:03d}" if i else "GONE", "k") for i in range(100)]
+    written = tables_written(monkeypatch)
+    got = H.unreachable_collections(spark.createDataFrame(chain, f"{LIB} string, key string, parent_collection string, name string"))
+    assert {r.key: r.reason for r in got.collect()} == {key: "missing_parent" for _, key, _, _ in chain}
+    assert len(written) < 12
+
+
 def random_items(seed, n):
     """Rows with parent links (some to missing keys, some in cycles) and own trash flags."""
     rnd = random.Random(seed)
