@@ -86,6 +86,17 @@ def test_unreachable_reasons_of_a_long_chain_take_few_rounds(spark, monkeypatch)
     assert len(written) < 12
 
 
+def test_closure_of_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    chain = [("/g/1", f"K{i:03d}", f"K{i - 1:03d}" if i else None) for i in range(40)]
+    loops = [("/g/1", "S", "S"), ("/g/1", "T", "S"), *[("/g/1", f"Y{i}", f"Y{(i + 1) % 5}") for i in range(5)]]
+    written = tables_written(monkeypatch)
+    got = H.ancestor_closure(spark.createDataFrame(chain + loops, f"{LIB} string, key string, parent string"))
+    expected = {(f"K{i:03d}", f"K{j:03d}", i - j) for i in range(40) for j in range(i)} | {("T", "S", 1)}
+    expected |= {(f"Y{i}", f"Y{(i + d) % 5}", d) for i in range(5) for d in range(1, 5)}
+    assert sorted((r.node, r.anc, r.dist) for r in got.collect()) == sorted(expected)
+    assert len(written) < 10
+
+
 def random_items(seed, n):
     """Rows with parent links (some to missing keys, some in cycles) and own trash flags."""
     rnd = random.Random(seed)
