@@ -113,15 +113,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``(lib, key, cluster_prefix, cluster_key)`` where the cluster is named by
     its smallest member in ``(prefix, key)`` order. Each round moves the
     smallest label from items to link keys and back, until no label changes;
-    rounds grow with the longest chain, and each is two group-bys.
+    rounds grow with the longest chain, and each is two group-bys. Joins are
+    shuffled, as small tables broadcast in every round would all pass the driver.
     """
     links = cut(links.select(LIB, "key", "link").distinct())
     labels = cut(links.select(LIB, "key").distinct().withColumn("label", F.struct(F.col(LIB).alias("p"), F.col("key").alias("k"))))
     while True:
-        per_link = links.join(labels, [LIB, "key"]).groupBy("link").agg(F.min("label").alias("via"))
-        proposed = links.join(per_link, "link").groupBy(LIB, "key").agg(F.min("via").alias("via"))
+        per_link = links.join(labels.hint("shuffle_hash"), [LIB, "key"]).groupBy("link").agg(F.min("label").alias("via"))
+        proposed = links.join(per_link.hint("shuffle_hash"), "link").groupBy(LIB, "key").agg(F.min("via").alias("via"))
         updated = cut(
-            labels.join(proposed, [LIB, "key"], "left").select(
+            labels.join(proposed.hint("shuffle_hash"), [LIB, "key"], "left").select(
                 LIB, "key", F.least("label", F.coalesce("via", "label")).alias("label"), (F.col("via") < F.col("label")).alias("moved")
             )
         )

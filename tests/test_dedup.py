@@ -112,6 +112,14 @@ def test_connected_components_follow_long_chains(spark):
             assert got[m] == smallest
 
 
+def test_components_send_no_tables_through_the_driver(spark, monkeypatch):
+    plans, cut = [], dedup.cut
+    monkeypatch.setattr(dedup, "cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    links = spark.createDataFrame([("/u/1", "A", "x"), ("/u/1", "B", "x"), ("/u/1", "B", "y"), ("/u/2", "C", "y")], "user_or_group_prefix string, key string, link string")
+    assert {r.cluster_key for r in dedup.connected_components(links).collect()} == {"A"}
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_duplicate_clusters_link_by_doi_or_title(spark):
     rows = [
         ("/g/1", "A", "10.1/X", "Same Title"),
