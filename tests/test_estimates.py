@@ -94,6 +94,23 @@ def test_type_classifier_beats_majority_on_held_out_items(spark, mid_dir):
     assert p.where("split = 'unknown'").where(F.col("item_type").isNotNull()).count() == 0
 
 
+def test_type_classifier_trains_on_no_more_partitions_than_cores(spark, monkeypatch):
+    from pyspark.ml import Pipeline
+
+    class Seen(Exception):
+        pass
+
+    def fit(self, train):
+        raise Seen(train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(Pipeline, "fit", fit)
+    rows = [("/u/1", f"K{i}", "book", f"title {i}", ["a"]) for i in range(200)]
+    items = spark.createDataFrame(rows, f"{LIB} string, key string, item_type string, title string, creators array<string>").repartition(50)
+    with pytest.raises(Seen) as seen:
+        learn.item_type_classifier(items, ["title"])
+    assert seen.value.args[0] <= spark.sparkContext.defaultParallelism
+
+
 def test_suggest_tags_follow_words(spark):
     # Made-up titles whose words decide the tag.
     rows = []
