@@ -6,6 +6,7 @@ The libraries, keys and titles below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from collections import defaultdict
 
@@ -118,3 +119,11 @@ def test_reset_preview_of_odd_tables_matches_a_plain_comparison(spark, odd_dir):
         if kept[item] != fresh[item]:
             expected[item] = ("changed", sorted(c for c in kept[item] if kept[item][c] != fresh[item][c]))
     assert found == expected
+
+
+def test_long_texts_are_compared_by_digest(spark):
+    long = "a" * 5000
+    texts = spark.createDataFrame([(1, long), (2, long + "b"), (3, "a"), (4, None), (5, hashlib.sha256(long.encode()).hexdigest())], "n int, text string")
+    forms = {r.n: r.text for r in texts.select("n", V.short_form("text", "string").alias("text")).collect()}
+    assert len(set(forms.values())) == 5 and forms[3] == "a" and forms[4] is None
+    assert max(len(text) for text in forms.values() if text) == 64
