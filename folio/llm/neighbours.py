@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.components import connected_components
-from folio.llm.words import mix, second_hashes, slices, window_hashes, word_hashes, words_of
+from folio.llm.words import SMALL_SLICE_BYTES, mix, second_hashes, slices, window_hashes, word_hashes, words_of
 from folio.session import cut
 
 SKETCH = 48
@@ -59,13 +59,18 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def hashed_texts(rows: pa.RecordBatch | pa.Table, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """``rows`` in small parts, each with the ``shingle_sets`` of its ``text``."""
+    for part in slices(rows, most=SMALL_SLICE_BYTES):
+        yield part, shingle_sets(part["text"], size)
+
+
 def sketches(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
     """Per row: its id, number of shingles, two order-free hashes of the set, and the sketch, ascending as signed numbers."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
-                sets = shingle_sets(rows["text"], size)
+            for rows, sets in hashed_texts(batch, size):
                 sums = [[int(np.sum(f(s), dtype=np.uint64).astype(np.int64)) for s in sets] for f in (mix, second_hashes)]
                 low = [np.sort(s.view(np.int64))[:SKETCH] for s in sets]
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text_hash"], pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x, pa.int64()) for x in sums), pa.array(low, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "node", "check", "sketch"])
@@ -241,7 +246,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, doc_id: s
     same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash"))
     # One text for each class: equal rows have the same.
     texts = cut(texts.join(named.hint("merge"), same).select("node", "text").groupBy("node").agg(F.first("text").alias("text")))
-    exact = joining_links(families, texts, lambda t: similar([s for part in slices(t) for s in shingle_sets(part["text"], size)], percent))
+    exact = joining_links(families, texts, lambda t: similar([s for _, sets in hashed_texts(t, size) for s in sets], percent))
 
     joined = connected_components(exact)
     named = classes.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "first")

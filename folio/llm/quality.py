@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.words import mix, slices, text_of_word, word_hashes, words_of
+from folio.llm.words import SMALL_SLICE_BYTES, mix, slices, text_of_word, word_hashes, words_of
 
 PASSAGE = 128
 FEATURES = 131
@@ -124,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = FITTED, label: str =
 
     def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, most=SMALL_SLICE_BYTES):
                 bags = encode(rows["text"])
                 parts = [bags.rows[a:b].tobytes() for a, b in zip(bags.first[:-1], bags.first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["label"], pa.array(parts, pa.binary())], ["doc_id", "label", "rows"])
@@ -143,7 +143,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, most=SMALL_SLICE_BYTES):
                 scores = pa.array(model.score(encode(rows["text"])).astype(np.float64))
                 yield pa.RecordBatch.from_arrays([*rows.columns, scores], [*rows.schema.names, "quality_score"])
 

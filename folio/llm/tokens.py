@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from folio.llm.words import slices
+from folio.llm.words import SMALL_SLICE_BYTES, slices
 
 #: Selector: ids in a word, bits of each.
 PACKINGS = {1: (1, 60), 2: (2, 30), 3: (3, 20), 4: (4, 15), 5: (5, 12), 6: (6, 10), 7: (7, 8), 8: (8, 7), 9: (10, 6), 10: (12, 5), 11: (15, 4), 12: (20, 3), 13: (30, 2), 14: (60, 1)}
@@ -173,7 +173,7 @@ def write_token_blocks(docs: DataFrame, folder: str, tokenizer_file: str, end_id
 
         n = 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SMALL_SLICE_BYTES):
                 ids, sizes = tokens.encode(part["text"])
                 ends = np.cumsum(sizes)
                 for key, a, b in zip(part["doc_id"].to_pylist(), ends - sizes, ends, strict=True):

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at a time. A longer text is handled alone.
 SLICE_BYTES = 4 << 20
+#: The same for work whose arrays take about fifty times as much memory as the text.
+SMALL_SLICE_BYTES = 1 << 20
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
