@@ -14,3 +14,17 @@ def test_each_wanted_body_comes_once(spark):
     bodies = sent_bodies(records, wanted)
     assert sorted(bodies.select(LIB, "pull_id", "key", "data.title").collect()) == [("l", 1, "a", "x"), ("l", 1, "b", "y")]
     assert "ShuffledHashJoin" in bodies._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bodies_are_not_sorted_to_find_many_repeated_ones(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if the repeated keys were too many to broadcast
+    try:
+        records = spark.createDataFrame([(1, ("a", "x")), (1, ("a", "x")), (1, ("b", "y"))], "pull_id long, data struct<key: string, title: string>")
+        wanted = spark.createDataFrame([("l", 1, "a"), ("l", 1, "b")], f"{LIB} string, pull_id long, key string")
+        bodies = sent_bodies(records, wanted)
+        assert sorted(bodies.select("key", "data.title").collect()) == [("a", "x"), ("b", "y")]
+        assert "SortMergeJoin" not in bodies._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
