@@ -6,6 +6,7 @@ import random
 
 from folio.operators import hierarchy as H
 from folio.plans.sync import cascade
+from folio.session import cut
 
 LIB = "user_or_group_prefix"
 
@@ -135,6 +136,14 @@ def items_df(spark, rows):
     return spark.createDataFrame(rows, f"{LIB} string, key string, parent_item string, deleted boolean")
 
 
+def test_closure_sends_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(H, "cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    nodes = spark.createDataFrame([("l", "a", None), ("l", "b", "a"), ("l", "c", "b")], f"{LIB} string, key string, parent string")
+    assert sorted(H.ancestor_closure(nodes).select("node", "anc", "dist").collect()) == [("b", "a", 1), ("c", "a", 2), ("c", "b", 1)]
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_trash_fixpoint_equals_walk(spark):
     rows = random_items(3, 150)
     anc, by = ancestors(rows)
