@@ -16,6 +16,7 @@ from folio.operators.recovery import recovered
 from folio.operators.versions import item_versions
 from folio.plans import jobs, version_jobs
 from folio.plans.workspace import workspace
+from folio.session import cut
 from folio.sources.catalog import FieldCatalog
 from tests.helpers import plain
 from tests.test_sync import FIELDS, body, landed_from
@@ -78,6 +79,14 @@ def test_view_changes_turn_the_old_view_into_the_new_one(spark):
     assert V.items_view_changes(old, old).isEmpty()
 
 
+def test_view_changes_shuffle_wide_rows_once(spark):
+    items, collections, libraries, paths = state(spark)
+    old = cut(V.view_base(items, collections, libraries, paths))
+    changes = V.items_view_changes(old, old.withColumn("tags", F.array(F.lit("t2"), F.lit("t3"))))
+    assert changes.count() > 0
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_view_changes_of_odd_tables_add_up(spark, odd_dir):
     ws = workspace(spark, odd_dir)
     old, new = (jobs._views(ws, built.state)[0] for built in (ws.first_step, ws.second_step))
